@@ -55,9 +55,27 @@ class Star:
         return name in self.replicated
 
 
+class _LazyTables(Mapping):
+    """Star tables opened on first use, so a query lists and reads only the tables it joins."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root, self._open = spark, root, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._open:
+            self._open[name] = read_table(self._spark, self._root, SOURCE_TABLES[name])
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(SOURCE_TABLES)
+
+    def __len__(self) -> int:
+        return len(SOURCE_TABLES)
+
+
 def read_star(spark: SparkSession, root: str) -> Star:
     """The star as Parquet tables under ``root``."""
-    return Star({name: read_table(spark, root, src) for name, src in SOURCE_TABLES.items()})
+    return Star(_LazyTables(spark, root))
 
 
 def _date_keys_in(fact: DataFrame, dates: DataFrame) -> DataFrame:
