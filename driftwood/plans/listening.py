@@ -17,14 +17,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftwood.functions.time import (calendar_parts, date_in_name, epoch_ms_to_timestamp, format_timestamp,
                                       week_and_weekday)
 from driftwood.operators.graph import stationary_rank
+from driftwood.operators.merge import merge_latest
 from driftwood.operators.relational import latest_by_key, ranked
 from driftwood.operators.sketches import approx_distinct
-from driftwood.operators.tables import create_namespace, qualified, write_plain
-from driftwood.session import read_table, use_utc
+from driftwood.operators.tables import append_table, create_namespace, qualified, write_plain
+from driftwood.session import cut_lineage, read_table, use_utc
+from driftwood.sources.files import number_lines, read_json_tree
 
 EVENTS_TABLE = "listen_events"
 CATALOG_TABLE = "song_catalog"
@@ -479,3 +482,79 @@ FROM d GROUP BY 1, 2
 """
 
 SAMPLE_ROWS_SQL = None
+
+
+# Reading the raw JSON files and the whole-star job.
+
+#: Declared schema of one catalogue record.
+CATALOG_SCHEMA = T.StructType([
+    T.StructField("num_songs", T.IntegerType()), T.StructField("artist_id", T.StringType()),
+    T.StructField("artist_latitude", T.DoubleType()), T.StructField("artist_longitude", T.DoubleType()),
+    T.StructField("artist_location", T.StringType()), T.StructField("artist_name", T.StringType()),
+    T.StructField("song_id", T.StringType()), T.StructField("title", T.StringType()),
+    T.StructField("duration", T.DoubleType()), T.StructField("year", T.IntegerType()),
+])
+
+#: Declared schema of one event-log line.
+EVENT_SCHEMA = T.StructType([
+    T.StructField("artist", T.StringType()), T.StructField("auth", T.StringType()),
+    T.StructField("firstName", T.StringType()), T.StructField("gender", T.StringType()),
+    T.StructField("itemInSession", T.IntegerType()), T.StructField("lastName", T.StringType()),
+    T.StructField("length", T.DoubleType()), T.StructField("level", T.StringType()),
+    T.StructField("location", T.StringType()), T.StructField("method", T.StringType()),
+    T.StructField("page", T.StringType()), T.StructField("registration", T.DoubleType()),
+    T.StructField("sessionId", T.LongType()), T.StructField("song", T.StringType()),
+    T.StructField("status", T.IntegerType()), T.StructField("ts", T.LongType()),
+    T.StructField("userAgent", T.StringType()), T.StructField("userId", T.StringType()),
+])
+
+STAR_TABLES = ("songs", "artists", "users", "time", "songplays")
+
+
+def read_catalog_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalogue record of every ``.json`` file at any depth under ``root``."""
+    return read_json_tree(spark, root, CATALOG_SCHEMA)
+
+
+def read_event_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every event-log line under ``root`` with its file (relative path) and 0-based line number."""
+    numbered = number_lines(read_json_tree(spark, root, EVENT_SCHEMA), root)
+    return numbered.select("source_file", "line_no", *EVENT_SCHEMA.names)
+
+
+def build_listening_star(spark: SparkSession, song_root: str, log_root: str, database: str) -> DataFrame:
+    """Read catalogue and event-log files, write the five star tables, report ``(table_name, row_count)``.
+
+    Songs and artists are written first and the lookup reads them back; the parsed events
+    are checkpointed once and shared by the users, time and songplays builds. Every table
+    is overwritten, so a rerun replaces rather than duplicates.
+    """
+    use_utc(spark)
+    create_namespace(spark, database)
+    catalog = read_catalog_files(spark, song_root)
+    write_plain(songs_dim(catalog), database, "songs")
+    write_plain(artists_dim(catalog), database, "artists")
+    events = cut_lineage(read_event_files(spark, log_root).withColumnRenamed("source_file", "log_file"))
+    write_plain(users_dim(events), database, "users")
+    write_plain(time_dim(events), database, "time")
+    songs, artists = spark.table(qualified(database, "songs")), spark.table(qualified(database, "artists"))
+    write_plain(songplays_fact(events, songs, artists), database, "songplays")
+    counts = [spark.table(qualified(database, t)).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(t).alias("table_name"), "row_count") for t in STAR_TABLES]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def merge_users(batch_events: DataFrame, database: str, table: str = "users") -> DataFrame:
+    """Upsert a batch of events into a users table that keeps the ``ts`` of each chosen play."""
+    batch = users_dim(batch_events, keep_ts=True)
+    return merge_latest(batch, database, table, ["user_id"], ["ts", "first_name", "last_name", "gender", "level"],
+                        ["user_id", "first_name", "last_name", "gender", "level", "ts"])
+
+
+def append_songplays(batch: DataFrame, database: str, table: str = "songplays") -> DataFrame:
+    """Append songplay rows as written; existing rows are never changed."""
+    append_table(batch, database, table)
+    return batch.sparkSession.table(qualified(database, table))

@@ -38,12 +38,12 @@ def _norm(v):
         return (3, v.isoformat())
     if isinstance(v, dt.date):
         return (3, v.isoformat())
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return (4, tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return (5, tuple(_norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return (5, tuple(_norm(x) for x in v))
     return (6, str(v))
 
 
@@ -53,8 +53,10 @@ def _close(a, b) -> bool:
     if a[0] == 2:
         x, y = a[1], b[1]
         return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
-    if a[0] == 5 or a[0] == 4:
+    if a[0] == 5:
         return len(a[1]) == len(b[1]) and all(_close(p, q) for p, q in zip(a[1], b[1]))
+    if a[0] == 4:
+        return len(a[1]) == len(b[1]) and all(p[0] == q[0] and _close(p[1], q[1]) for p, q in zip(a[1], b[1]))
     return a == b
 
 
