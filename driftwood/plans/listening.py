@@ -87,7 +87,12 @@ def users_dim(events: DataFrame, keep_ts: bool = False) -> DataFrame:
 def time_dim(events: DataFrame) -> DataFrame:
     """One row per distinct play instant with its text key and UTC calendar parts."""
     instants = filter_plays(events).select("ts").distinct()
-    start = epoch_ms_to_timestamp("ts")
+    return time_dim_of_instants(instants.select(epoch_ms_to_timestamp("ts").alias("start_time")))
+
+
+def time_dim_of_instants(instants: DataFrame) -> DataFrame:
+    """Time-dimension rows for distinct ``start_time`` values."""
+    start = F.col("start_time")
     parts = calendar_parts(start)
     weeks = week_and_weekday(start)
     return instants.select(start.alias("start_time"), format_timestamp(start, "key").alias("time_key"),
