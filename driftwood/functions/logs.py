@@ -32,6 +32,8 @@ LOG_PATTERN = (
 LOG_FIELDS = ("host", "client_identd", "user_id", "date_time", "method", "endpoint",
               "protocol", "response_code", "content_size")
 
+_SEP = "\t\t"
+
 #: Day, month name, year, time and numeric offset of the bracketed date field.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
@@ -42,20 +44,34 @@ def dash_to_zero(c: Column | str) -> Column:
     return F.when(c == "-", F.lit("0")).otherwise(c)
 
 
-def capture_fields(line: Column | str, pattern: str = LOG_PATTERN,
-                   names: tuple[str, ...] = LOG_FIELDS) -> Column:
-    """Map of field name to captured text, or null when the line does not match.
+def capture_groups(line: Column | str, pattern: str = LOG_PATTERN, groups: int = len(LOG_FIELDS)) -> Column:
+    """The pattern's groups as an array, or null when the line does not match.
 
-    ``regexp_extract`` returns ``""`` on no match, so the map is guarded by ``rlike``.
+    The groups are pulled out in one pass: the whole line is rewritten as the groups
+    joined by two tabs, then split. No group can hold two tabs in a row (each is a run of
+    non-blank characters, or the date with a single white-space character), so the split
+    is exact. ``rlike`` guards lines that do not match.
     """
     line = as_col(line)
+    joined = F.regexp_replace(line, f"(?s){pattern}.*", _SEP.join(f"${i}" for i in range(1, groups + 1)))
+    return F.when(line.rlike(pattern), F.split(joined, _SEP, -1))
+
+
+def fields_map(groups: Column, names: tuple[str, ...] = LOG_FIELDS) -> Column:
+    """Map of field name to captured text from the group array; a size of ``-`` becomes ``"0"``."""
     pairs = []
-    for i, name in enumerate(names, start=1):
-        value = F.regexp_extract(line, pattern, i)
+    for i, name in enumerate(names):
+        value = groups[i]
         if name == "content_size":
             value = dash_to_zero(value)
         pairs += [F.lit(name), value]
-    return F.when(line.rlike(pattern), F.create_map(*pairs))
+    return F.when(groups.isNotNull(), F.create_map(*pairs))
+
+
+def capture_fields(line: Column | str, pattern: str = LOG_PATTERN,
+                   names: tuple[str, ...] = LOG_FIELDS) -> Column:
+    """Map of field name to captured text, or null when the line does not match."""
+    return fields_map(capture_groups(line, pattern, len(names)), names)
 
 
 def parse_log_time(c: Column | str) -> Column:

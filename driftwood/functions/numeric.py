@@ -29,3 +29,14 @@ def exact_money_sum(amount: Column | str) -> Column:
     which a sum of doubles is not.
     """
     return F.sum(as_col(amount).cast("decimal(18,2)")).cast("double")
+
+
+def computed_once(c: Column) -> Column:
+    """Evaluate a costly expression once per row.
+
+    The optimizer inlines a projected expression into every later filter or projection that
+    reads it, so a parse referenced twice would run twice. It never inlines a
+    non-deterministic expression; guarding ``c`` with an always-true partition test makes
+    it one, so ``c`` is computed in one projection and read from there.
+    """
+    return F.when(F.spark_partition_id() >= 0, c)

@@ -12,17 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.functions.logs import LOG_FIELDS, LOG_PATTERN, capture_fields, parse_log_time, size_bytes
+from driftwood.functions.logs import LOG_FIELDS, LOG_PATTERN, capture_groups, fields_map, parse_log_time, size_bytes
+from driftwood.functions.numeric import computed_once
 from driftwood.operators.relational import count_top_k, top_k
 from driftwood.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from driftwood.session import read_table, use_utc
+from driftwood.session import read_table, spread, use_utc
 
 LINES_TABLE = "access_log_lines"
 
 
 def structure_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """Add ``parsed``: the nine log fields as a map, null for a line that does not parse."""
-    return lines.withColumn("parsed", capture_fields(F.col(column)))
+    staged = lines.withColumn("_groups", computed_once(capture_groups(F.col(column))))
+    return staged.withColumn("parsed", fields_map(F.col("_groups"))).drop("_groups")
 
 
 def flatten_fields(structured: DataFrame) -> DataFrame:
@@ -43,7 +45,8 @@ def with_event_time(columns: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """The raw log lines of the Parquet table as ``value`` (and ``log_file``)."""
-    return read_table(use_utc(spark), root, LINES_TABLE).select("log_file", F.col("line").alias("value"))
+    lines = read_table(use_utc(spark), root, LINES_TABLE).select("log_file", F.col("line").alias("value"))
+    return spread(lines, keep_above=["value"])
 
 
 def log_columns(spark: SparkSession, root: str, with_file: bool = False) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -63,3 +65,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame, keep_above: Sequence[str] = ()) -> DataFrame:
+    """Spread rows over all cores when the input arrived in fewer partitions than that.
+
+    An unsplittable input (one gzip file, one Parquet row group) is read by one task; CPU
+    heavy per-row work after it (regular expressions, validation) would then run on one
+    core. Inputs that already have enough splits are returned unchanged, so large inputs
+    pay no extra shuffle.
+
+    Filters are normally pushed below a repartition; a filter on a parsed field would then
+    drag the parse back into the single reading task. Columns named in ``keep_above`` are
+    passed through an expression Spark will not push a filter through, so work on them
+    stays after the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    moved = df.repartition(cores)
+    barrier = F.spark_partition_id() >= 0
+    return moved.select(*[F.when(barrier, F.col(c)).alias(c) if c in keep_above else F.col(c) for c in df.columns])
