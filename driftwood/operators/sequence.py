@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.session import cut_lineage
@@ -34,3 +34,28 @@ def assign_sequence(df: DataFrame, column: str, order_by: Sequence[str], start:
     numbered = placed.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
     seq = (F.lit(start) + F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint")
     return numbered.select(seq.alias(column), *df.columns)
+
+
+def consecutive_pairs(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str,
+                      chunk: Column) -> DataFrame:
+    """``(key..., prev, value)`` for every pair of consecutive rows of a key in ``order``.
+
+    A window over a whole key would put every row of a hot key in one task. Rows are first
+    windowed per ``(key, chunk)``, where ``chunk`` is a coarse, order-preserving bucket such
+    as the hour of the row's time; then each chunk's first and last values are compared
+    with its neighbours in a second window over chunks only (one row per chunk). ``value``
+    must not be null.
+    """
+    ordered = F.struct(*order)
+    staged = df.select(*key, *order, value, chunk.alias("_chunk"))
+    inside = Window.partitionBy(*key, "_chunk").orderBy(*order)
+    inner = (staged.select(*key, F.lag(value).over(inside).alias("prev"), F.col(value),
+                           F.row_number().over(inside).alias("_i"))
+             .where(F.col("_i") > 1).drop("_i"))
+    ends = staged.groupBy(*key, "_chunk").agg(F.min_by(value, ordered).alias("_first"),
+                                              F.max_by(value, ordered).alias("_last"))
+    across = Window.partitionBy(*key).orderBy("_chunk")
+    borders = (ends.select(*key, F.lag("_last").over(across).alias("prev"), F.col("_first").alias(value),
+                           F.row_number().over(across).alias("_i"))
+               .where(F.col("_i") > 1).drop("_i"))
+    return inner.unionByName(borders)

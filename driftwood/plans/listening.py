@@ -15,7 +15,7 @@ Dimensions ``songs``, ``artists``, ``users`` and ``time`` and the fact ``songpla
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from driftwood.functions.time import (calendar_parts, date_in_name, epoch_ms_to_
 from driftwood.operators.graph import stationary_rank
 from driftwood.operators.merge import merge_latest
 from driftwood.operators.relational import latest_by_key, ranked
+from driftwood.operators.sequence import consecutive_pairs
 from driftwood.operators.sketches import approx_distinct
 from driftwood.operators.tables import append_table, create_namespace, qualified, write_plain
 from driftwood.session import cut_lineage, read_table, use_utc
@@ -177,9 +178,9 @@ def top_artists(fact: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
 def user_level_changes(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
     """Per listener: plays, level changes between consecutive plays, first paid play, last level.
 
-    Plays are ordered by (ts, log_file, line_no). Changes are counted inside each
-    user-hour chunk with a window, then the chunk borders are compared in a second, much
-    smaller window per user.
+    Plays are ordered by (ts, log_file, line_no); plays without a level are skipped when
+    comparing. Consecutive pairs come from per user-hour windows stitched at the borders,
+    so no task holds all plays of one very active listener.
     """
     plays = distinct_lines(filter_plays(events)).select(
         user_id_of().alias("user_id"), "ts", *LINE_KEY, "level").where(F.col("user_id").isNotNull())
@@ -188,18 +189,10 @@ def user_level_changes(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFram
         F.count(F.lit(1)).alias("plays"),
         epoch_ms_to_timestamp(F.min(F.when(F.col("level") == "paid", F.col("ts")))).alias("first_paid_at"),
         F.max_by("level", order).alias("last_level"))
-
-    leveled = plays.where(F.col("level").isNotNull()).withColumn("chunk", F.floor(F.col("ts") / chunk_ms))
-    in_chunk = Window.partitionBy("user_id", "chunk").orderBy("ts", *LINE_KEY)
-    flagged = leveled.withColumn("prev", F.lag("level").over(in_chunk))
-    chunks = flagged.groupBy("user_id", "chunk").agg(
-        F.count(F.when(F.col("prev").isNotNull() & (F.col("prev") != F.col("level")), 1)).alias("inner"),
-        F.min_by("level", order).alias("first"), F.max_by("level", order).alias("last"))
-    across = Window.partitionBy("user_id").orderBy("chunk")
-    borders = chunks.withColumn("prev_last", F.lag("last").over(across))
-    changes = borders.groupBy("user_id").agg(
-        (F.sum("inner") + F.count(F.when(F.col("prev_last").isNotNull()
-                                         & (F.col("prev_last") != F.col("first")), 1))).alias("level_changes"))
+    leveled = plays.where(F.col("level").isNotNull())
+    pairs = consecutive_pairs(leveled, ["user_id"], ["ts", *LINE_KEY], "level", F.floor(F.col("ts") / chunk_ms))
+    changes = pairs.groupBy("user_id").agg(
+        F.count(F.when(F.col("prev") != F.col("level"), 1)).alias("level_changes"))
     out = totals.join(changes, "user_id", "left")
     return out.select("user_id", "plays", F.coalesce("level_changes", F.lit(0)).cast("bigint").alias("level_changes"),
                       "first_paid_at", "last_level")
@@ -235,12 +228,17 @@ def event_log_arrival_report(events: DataFrame) -> DataFrame:
                       .alias("copies"), "late_lines", F.col("max_days_late").cast("int"))
 
 
-def colisten_edges(fact: DataFrame) -> DataFrame:
-    """Weighted edges a -> b: consecutive plays of different artists within a session."""
-    plays = fact.where(F.col("artist_id").isNotNull())
-    w = Window.partitionBy("session_id").orderBy("start_time", "source_file", "songplay_id")
-    pairs = plays.select(F.lag("artist_id").over(w).alias("src"), F.col("artist_id").alias("dst"))
-    return pairs.where(F.col("src").isNotNull() & (F.col("src") != F.col("dst"))).groupBy("src", "dst").agg(
+def colisten_edges(fact: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+    """Weighted edges a -> b: consecutive plays of different artists within a session.
+
+    Pairs come from per session-hour windows stitched at the borders, so one very long
+    session does not end up in a single task.
+    """
+    plays = fact.where(F.col("artist_id").isNotNull()).withColumn("_ms", F.unix_millis("start_time"))
+    pairs = consecutive_pairs(plays, ["session_id"], ["start_time", "source_file", "songplay_id"], "artist_id",
+                              F.floor(F.col("_ms") / chunk_ms))
+    edges = pairs.where(F.col("prev") != F.col("artist_id"))
+    return edges.groupBy(F.col("prev").alias("src"), F.col("artist_id").alias("dst")).agg(
         F.count(F.lit(1)).cast("double").alias("weight"))
 
 
