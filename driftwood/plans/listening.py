@@ -52,9 +52,14 @@ def filter_plays(events: DataFrame, page: str | None = PLAY_PAGE) -> DataFrame:
     return events if page is None else events.where(F.col("page") == F.lit(page))
 
 
-def distinct_lines(events: DataFrame, key: list[str] = LINE_KEY) -> DataFrame:
-    """One row per log line: copies under the same key count once."""
-    return events.dropDuplicates(key)
+def distinct_lines(events: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per log line, with ``columns`` (which must include the line key).
+
+    Rows with the same ``(log_file, line_no)`` are copies of one line, so a plain
+    ``distinct`` over the needed columns keeps one per line; it runs as a hash aggregate,
+    where dropping duplicates by key alone would sort to pick a first row.
+    """
+    return events.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY]).distinct()
 
 
 def songs_dim(catalog: DataFrame) -> DataFrame:
@@ -126,8 +131,8 @@ def lookup_song(plays: DataFrame, songs: DataFrame, artists: DataFrame, title: s
 
 def songplays_fact(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """One row per song-play log line, keyed by (source_file, songplay_id)."""
-    plays = distinct_lines(filter_plays(events)).select(
-        *LINE_KEY, "song", "artist", "length", "ts", "userId", "level", "sessionId", "location", "userAgent")
+    plays = distinct_lines(filter_plays(events), ["song", "artist", "length", "ts", "userId", "level", "sessionId",
+                                                  "location", "userAgent"])
     looked = lookup_song(plays, songs, artists)
     return looked.select(
         F.col("log_file").alias("source_file"), F.col("line_no").alias("songplay_id"),
@@ -138,12 +143,12 @@ def songplays_fact(events: DataFrame, songs: DataFrame, artists: DataFrame) -> D
 
 def song_lookup(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Per play line: the probe fields and the ids found for them."""
-    plays = distinct_lines(filter_plays(events)).select(*LINE_KEY, "song", "artist", "length")
+    plays = distinct_lines(filter_plays(events), ["song", "artist", "length"])
     return lookup_song(plays, songs, artists).select(*LINE_KEY, "song", "artist", "length", "song_id", "artist_id")
 
 
 def daily_active_listeners(events: DataFrame) -> DataFrame:
-    plays = distinct_lines(filter_plays(events))
+    plays = distinct_lines(filter_plays(events), ["ts", "userId"])
     return plays.groupBy(F.to_date(epoch_ms_to_timestamp("ts")).alias("play_date")).agg(
         F.countDistinct(blank_to_null("userId")).alias("listeners"), F.count(F.lit(1)).alias("plays"))
 
@@ -155,7 +160,7 @@ def approx_daily_listeners(events: DataFrame) -> DataFrame:
 
 
 def plays_by_level_hour(events: DataFrame) -> DataFrame:
-    plays = distinct_lines(filter_plays(events))
+    plays = distinct_lines(filter_plays(events), ["ts", "userId", "level"])
     return plays.groupBy("level", F.hour(epoch_ms_to_timestamp("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("plays"), F.countDistinct(blank_to_null("userId")).alias("listeners"))
 
@@ -182,7 +187,7 @@ def user_level_changes(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFram
     comparing. Consecutive pairs come from per user-hour windows stitched at the borders,
     so no task holds all plays of one very active listener.
     """
-    plays = distinct_lines(filter_plays(events)).select(
+    plays = distinct_lines(filter_plays(events), ["userId", "ts", "level"]).select(
         user_id_of().alias("user_id"), "ts", *LINE_KEY, "level").where(F.col("user_id").isNotNull())
     order = F.struct("ts", *LINE_KEY)
     totals = plays.groupBy("user_id").agg(
@@ -199,7 +204,7 @@ def user_level_changes(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFram
 
 
 def session_summary(events: DataFrame) -> DataFrame:
-    plays = distinct_lines(filter_plays(events))
+    plays = distinct_lines(filter_plays(events), ["sessionId", "userId", "ts", "song", "artist"])
     out = plays.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.max(user_id_of()).alias("user_id"), F.count(F.lit(1)).alias("plays"),
         F.min("ts").alias("t0"), F.max("ts").alias("t1"), F.countDistinct("song", "artist").alias("distinct_songs"))
