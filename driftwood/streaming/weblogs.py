@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftwood.plans.weblogs import flatten_fields, structure_lines
 from driftwood.sources.files import relative_to
-from driftwood.streaming.sinks import read_latest, write_batch
+from driftwood.streaming.sinks import read_latest, start_with_state_partitions, write_batch
 
 COLUMNS = ["log_file", "value", "host", "client_identd", "user_id", "date_time", "method", "endpoint", "protocol",
            "response_code", "content_size", "content_size_bytes"]
@@ -43,14 +43,15 @@ def read_structured(spark: SparkSession, output: str) -> DataFrame:
 
 
 def host_count_stream(spark: SparkSession, root: str, pattern: str, output: str, checkpoint: str,
-                      files_per_batch: int = 8, available_now: bool = True) -> StreamingQuery:
+                      files_per_batch: int = 8, available_now: bool = True,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Start the running per-host count; unparsed lines count under a null host."""
     lines = log_line_stream(spark, root, pattern, files_per_batch)
     counts = flatten_fields(structure_lines(lines)).groupBy("host").agg(F.count(F.lit(1)).alias("count"))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, output)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(writer, spark, state_partitions)
 
 
 def read_host_counts(spark: SparkSession, output: str) -> DataFrame:
