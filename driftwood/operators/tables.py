@@ -28,11 +28,14 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
                      reset: bool = False) -> str:
     """Create a database if absent (dropping it first when ``reset``); returns its name.
 
-    The default location is under the shared checkpoint folder, so every executor sees it.
+    The default location is under the shared checkpoint folder, so every executor sees it,
+    in a folder of this application: the session catalog forgets its tables when the
+    application ends, and a later application must not find their folders in its way.
     """
     if reset:
         spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
-    where = location or f"{checkpoint_root(spark)}/driftwood/warehouse/{name}.db"
+    app = spark.sparkContext.applicationId
+    where = location or f"{checkpoint_root(spark)}/driftwood/warehouse/{app}/{name}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{where}'")
     return name
 
