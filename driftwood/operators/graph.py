@@ -1,60 +1,66 @@
 """Stationary rank of a weighted directed graph by distributed power iteration.
 
-``r(v) = (1 - d) / N + d * (sum over edges a -> v of r(a) * w(a, v) / W(a) + D / N)``,
+The rank solves ``r(v) = (1 - d) / N + d * (sum over edges a -> v of r(a) * w(a, v) / W(a) + D / N)``,
 where ``W(a)`` is the out-weight of ``a`` and ``D`` the total rank of nodes without
-out-edges. Each step is one join of edges to ranks and one aggregation by target node;
-the dangling mass and the change between steps come back as two numbers. Ranks are kept
-in memory and disk between steps, and the plan is checkpointed every few steps so the
-lineage stays short and a lost executor recomputes at most a few steps.
+out-edges. Teleport and dangling terms are both uniform, so ``r`` is proportional to the
+solution of ``x = (1 - d) / N + d * P'x``, which has no dangling term: the iteration needs
+no per-step total, runs several steps per Spark job, and is normalised to sum 1 once at
+the end. Each step contracts the error by ``d``.
+
+Nodes and links are hash-partitioned once, by node and by source, into a number of
+partitions sized by the node count. Each step joins links to ranks without an exchange,
+shuffles only the per-target contributions (partitioned the same way) and joins them back
+to the nodes without another exchange. Every block of steps ends in a checkpoint, which
+keeps the lineage short and bounds what a lost executor recomputes.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.session import cut_lineage
 
+#: Nodes per partition the iteration aims at.
+NODES_PER_PARTITION = 200_000
+
 
-def stationary_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-13,
-                    max_steps: int = 300, checkpoint_every: int = 10) -> DataFrame:
-    """``(node, rank)`` for ``nodes(node)`` and ``edges(src, dst, weight)``; ranks sum to 1."""
-    nodes = cut_lineage(nodes.select("node").distinct())
-    n = nodes.count()
+def stationary_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_error: float = 1e-7,
+                    max_steps: int = 1000, steps_per_job: int = 5) -> DataFrame:
+    """``(node, rank)`` for ``nodes(node)`` and ``edges(src, dst, weight)``; ranks sum to 1.
+
+    Iteration stops once every rank is within ``rel_error`` of the exact one: no rank is
+    below ``(1 - d) / N``, and after a block of ``b`` steps that changed the vector by
+    ``delta`` (L1) the remaining error is at most ``delta * d^b / (1 - d^b)``.
+    """
+    spark = nodes.sparkSession
+    distinct_nodes = cut_lineage(nodes.select("node").distinct())
+    n = distinct_nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
+        return distinct_nodes.withColumn("rank", F.lit(0.0))
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // NODES_PER_PARTITION)))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("W"))
-    links = cut_lineage(edges.join(out_weight, "src").select(
-        "src", "dst", (F.col("weight") / F.col("W")).alias("p")))
-    dangling = cut_lineage(nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti")
-                           .withColumn("dangling", F.lit(True)))
-
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    ranks = cut_lineage(ranks)
-    d_mass = _dangling_mass(ranks, dangling)
-    previous = None
+    links = cut_lineage(edges.join(out_weight, "src")
+                        .select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
+                        .repartition(parts, "src"))
+    graph_nodes = cut_lineage(distinct_nodes.repartition(parts, "node"))
+
+    shrink = damping ** steps_per_job
+    tol = rel_error * (1 - damping) ** 2 / n * (1 - shrink) / shrink
+    start = cut_lineage(graph_nodes.withColumn("x", F.lit(1.0 / n)))
+    x = start
     for step in range(1, max_steps + 1):
-        contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("p") * F.col("rank")).alias("c"))
-        new = (nodes.join(contrib, F.col("node") == F.col("dst"), "left")
-               .select("node", (F.lit((1 - damping) / n)
-                                + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(d_mass / n))).alias("rank")))
-        new = cut_lineage(new) if step % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = (new.join(ranks.select("node", F.col("rank").alias("old")), "node")
-                 .join(dangling, "node", "left")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                      F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("d"))).first()
-        if previous is not None:
-            previous.unpersist()
-        previous = new if step % checkpoint_every else None
-        ranks = new
-        d_mass = float(stats["d"] or 0.0)
-        if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    return ranks
-
-
-def _dangling_mass(ranks: DataFrame, dangling: DataFrame) -> float:
-    value = ranks.join(dangling, "node").agg(F.sum("rank")).first()[0]
-    return float(value or 0.0)
+        contrib = (links.join(x.select(F.col("node").alias("src"), "x"), "src")
+                   .select("dst", (F.col("p") * F.col("x")).alias("c"))
+                   .repartition(parts, "dst").groupBy("dst").agg(F.sum("c").alias("c")))
+        x = (graph_nodes.join(contrib, F.col("node") == F.col("dst"), "left")
+             .select("node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")))
+        if step % steps_per_job == 0 or step == max_steps:
+            x = cut_lineage(x)
+            delta = (x.join(start.select("node", F.col("x").alias("x0")), "node")
+                     .agg(F.sum(F.abs(F.col("x") - F.col("x0")))).first()[0])
+            start = x
+            if delta is not None and delta < tol:
+                break
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

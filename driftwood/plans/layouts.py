@@ -72,8 +72,22 @@ SSB_SPECS = (
 )
 
 
-def _default_buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+#: Stored bytes per bucket the default bucket count aims at.
+BUCKET_TARGET_BYTES = 256 * 1024 * 1024
+
+
+def bucket_count(df: DataFrame, target_bytes: int = BUCKET_TARGET_BYTES) -> int:
+    """Buckets for a table: its input bytes over ``target_bytes``, and at least one per core.
+
+    Input sizes come from a file listing; file contents are not read.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if not files:
+        return cores
+    total = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] or 0
+    return max(cores, -(-int(total) // target_bytes))
 
 
 def write_plain_layout(star: Star, database: str = PLAIN_DB) -> DataFrame:
@@ -88,7 +102,7 @@ def write_plain_layout(star: Star, database: str = PLAIN_DB) -> DataFrame:
 def write_distributed_layout(star: Star, database: str = TUNED_DB, buckets: int | None = None) -> DataFrame:
     """Bucket ``lineorder`` and ``part`` on the part key; ``(table_name, rows, buckets)``."""
     spark = star["lineorder"].sparkSession
-    n = buckets or _default_buckets(spark)
+    n = buckets or bucket_count(star["lineorder"])
     create_namespace(spark, database)
     write_distributed(star["lineorder"], database, "lineorder", "lo_partkey", n, sort_key="lo_orderdate")
     write_distributed(star["part"], database, "part", "p_partkey", n, sort_key="p_partkey")
