@@ -17,14 +17,14 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions.numeric import percent_improvement
 from driftwood.operators.tables import (create_namespace, is_replicated, qualified, write_distributed, write_plain,
                                         write_replicated, write_sorted)
 from driftwood.operators.validate import ColumnSpec, TableSpec
-from driftwood.plans.sales import SOURCE_TABLES, STAR_QUERIES, Star, read_star
+from driftwood.plans.sales import SOURCE_TABLES, STAR_QUERIES, Star, colocated_join, read_star
 from driftwood.session import use_utc
 
 PLAIN_DB = "ssb_plain"
@@ -159,11 +159,6 @@ def write_tuned_layout(star: Star, database: str = TUNED_DB, buckets: int | None
     write_replicated_dimensions(star, database)
 
 
-def colocated_join(star: Star) -> DataFrame:
-    from driftwood.plans.sales import colocated_join as join
-    return join(star)
-
-
 def compare_layouts(plain: Star, tuned: Star) -> DataFrame:
     """Run each star query once per layout to the ``noop`` sink; report rows, seconds and improvement."""
     spark = plain["lineorder"].sparkSession
@@ -187,8 +182,6 @@ def compare_layouts(plain: Star, tuned: Star) -> DataFrame:
 
 def _run_and_count(df: DataFrame) -> int:
     """Run ``df`` to completion, discarding rows, and return how many there were."""
-    from pyspark.sql import Observation
-
     seen = Observation()
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
     return int(seen.get["rows"])
@@ -234,25 +227,6 @@ def ssb_layout_comparison(spark: SparkSession, root: str) -> DataFrame:
     return compare_layouts(plain, read_catalog_star(spark, TUNED_DB))
 
 
-def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of every raw input table."""
-    from driftwood.session import read_table
-
-    names = ["song_catalog", "listen_events", "access_log_lines", "posts", "post_title_tags", "ticket_lines",
-             "payments", "ssb_lineorder", "ssb_customer", "ssb_supplier", "ssb_part", "ssb_date"]
-    frames = [read_table(spark, root, n).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(n).alias("table_name"), "rows") for n in names]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{n}' AS table_name, COUNT(*) AS rows FROM {n}"
-    for n in ["song_catalog", "listen_events", "access_log_lines", "posts", "post_title_tags", "ticket_lines",
-              "payments", "ssb_lineorder", "ssb_customer", "ssb_supplier", "ssb_part", "ssb_date"])
-
 PLAIN_LAYOUT_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS table_name, COUNT(*) AS rows FROM {src}" for n, src in sorted(SOURCE_TABLES.items()))
 

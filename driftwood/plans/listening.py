@@ -37,9 +37,13 @@ PLAY_PAGE = "NextSong"
 LINE_KEY = ["log_file", "line_no"]
 
 
+#: Text made of white space only (space, tab, newline, vertical tab, form feed, return), or empty.
+BLANK = r"^[ \t\n\x0B\f\r]*$"
+
+
 def blank_to_null(c: str) -> F.Column:
     """Null for a null, empty or all-white-space text."""
-    return F.when(F.trim(F.col(c)) != "", F.col(c))
+    return F.when(~F.col(c).rlike(BLANK), F.col(c))
 
 
 def user_id_of(c: str = "userId") -> F.Column:
@@ -375,10 +379,10 @@ QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY artist_name DESC NULL
         artist_location DESC NULLS LAST, artist_latitude DESC NULLS LAST, artist_longitude DESC NULLS LAST) = 1
 """
 
-USERS_DIM_SQL = """
+USERS_DIM_SQL = f"""
 SELECT TRY_CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
 FROM listen_events
-WHERE page = 'NextSong' AND trim(userId) <> '' AND TRY_CAST(userId AS BIGINT) IS NOT NULL
+WHERE page = 'NextSong' AND NOT regexp_matches(userId, '{BLANK}') AND TRY_CAST(userId AS BIGINT) IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY TRY_CAST(userId AS BIGINT) ORDER BY ts DESC, firstName DESC NULLS LAST,
         lastName DESC NULLS LAST, gender DESC NULLS LAST, level DESC NULLS LAST) = 1
 """
@@ -402,7 +406,7 @@ looked AS (
   LEFT JOIN cand c ON p.song = c.title AND p.artist = c.name AND p.length = c.duration),
 fact AS (
   SELECT log_file AS source_file, line_no AS songplay_id, epoch_ms(ts) AS start_time,
-         CASE WHEN trim(userId) <> '' THEN TRY_CAST(userId AS BIGINT) END AS user_id, level, song_id,
+         CASE WHEN NOT regexp_matches(userId, '{BLANK}') THEN TRY_CAST(userId AS BIGINT) END AS user_id, level, song_id,
          artist_id, sessionId AS session_id, location, userAgent AS user_agent
   FROM looked)"""
 
@@ -421,14 +425,14 @@ SONG_PLAYS_ONLY_SQL = "SELECT * FROM listen_events WHERE page = 'NextSong'"
 DAILY_ACTIVE_LISTENERS_SQL = f"""
 WITH {_PLAYS}
 SELECT CAST(epoch_ms(ts) AS DATE) AS play_date,
-       COUNT(DISTINCT CASE WHEN trim(userId) <> '' THEN userId END) AS listeners, COUNT(*) AS plays
+       COUNT(DISTINCT CASE WHEN NOT regexp_matches(userId, '{BLANK}') THEN userId END) AS listeners, COUNT(*) AS plays
 FROM plays GROUP BY 1
 """
 
 PLAYS_BY_LEVEL_HOUR_SQL = f"""
 WITH {_PLAYS}
 SELECT level, CAST(hour(epoch_ms(ts)) AS INT) AS hour, COUNT(*) AS plays,
-       COUNT(DISTINCT CASE WHEN trim(userId) <> '' THEN userId END) AS listeners
+       COUNT(DISTINCT CASE WHEN NOT regexp_matches(userId, '{BLANK}') THEN userId END) AS listeners
 FROM plays GROUP BY 1, 2
 """
 
@@ -451,7 +455,7 @@ FROM c LEFT JOIN artists a USING (artist_id)
 USER_LEVEL_CHANGES_SQL = f"""
 WITH {_PLAYS},
 p AS (SELECT TRY_CAST(userId AS BIGINT) AS user_id, ts, log_file, line_no, level FROM plays
-      WHERE trim(userId) <> '' AND TRY_CAST(userId AS BIGINT) IS NOT NULL),
+      WHERE NOT regexp_matches(userId, '{BLANK}') AND TRY_CAST(userId AS BIGINT) IS NOT NULL),
 l AS (SELECT user_id, level, lag(level) OVER (PARTITION BY user_id ORDER BY ts, log_file, line_no) AS prev
       FROM p WHERE level IS NOT NULL),
 ch AS (SELECT user_id, COUNT(*) FILTER (WHERE prev IS NOT NULL AND prev <> level) AS level_changes
@@ -464,7 +468,7 @@ FROM p LEFT JOIN ch USING (user_id) GROUP BY user_id
 
 SESSION_SUMMARY_SQL = f"""
 WITH {_PLAYS}
-SELECT sessionId AS session_id, MAX(CASE WHEN trim(userId) <> '' THEN TRY_CAST(userId AS BIGINT) END) AS user_id,
+SELECT sessionId AS session_id, MAX(CASE WHEN NOT regexp_matches(userId, '{BLANK}') THEN TRY_CAST(userId AS BIGINT) END) AS user_id,
        COUNT(*) AS plays, epoch_ms(MIN(ts)) AS started_at, epoch_ms(MAX(ts)) AS ended_at,
        (MAX(ts) - MIN(ts)) / 1000.0 AS seconds,
        COUNT(DISTINCT (song, artist)) FILTER (WHERE song IS NOT NULL AND artist IS NOT NULL) AS distinct_songs
