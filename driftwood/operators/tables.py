@@ -129,3 +129,18 @@ def row_counts(spark: SparkSession, database: str, tables: Sequence[str]) -> Dat
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Replace the partitions of table ``name`` that ``df`` has rows for; other partitions stay.
+
+    ``df``'s columns must be in the table's order, partition columns last.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)

@@ -8,6 +8,8 @@ empty token) cost one partial row per task.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,8 +103,13 @@ def post_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """Current row per post id, upserted into table ``forum.posts``."""
-    return merge_latest(latest_versions(_posts(spark, root)), DATABASE, "posts", ["post_id"],
+    """Current row per post id, upserted into a posts table of ``forum`` kept for this input root.
+
+    Rerunning over the same input merges into the same table and changes nothing; another
+    input root gets its own table.
+    """
+    table = "posts_" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return merge_latest(latest_versions(_posts(spark, root)), DATABASE, table, ["post_id"],
                         ["score", "listing_file", "num_comments"])
 
 

@@ -28,3 +28,16 @@ def test_latest_by_key_breaks_ties_on_kept_values_with_null_lowest(spark):
     df = spark.createDataFrame(rows, "k int, ts int, v string")
     got = sorted(tuple(r) for r in latest_by_key(df, ["k"], ["ts"], ["ts", "v"]).collect())
     assert got == [(1, 5, "a"), (2, None, "b")]
+
+
+def test_merge_rewrites_only_touched_buckets_and_is_idempotent(spark):
+    from driftwood.operators.merge import merge_latest
+
+    first = spark.createDataFrame([(k, 1, f"a{k}") for k in range(50)], "k int, ts int, v string")
+    merge_latest(first, "merge_test", "t", ["k"], ["ts"], buckets=4)
+    batch = spark.createDataFrame([(3, 2, "new"), (3, 0, "old"), (99, 1, "added")], "k int, ts int, v string")
+    merge_latest(batch, "merge_test", "t", ["k"], ["ts"])
+    again = merge_latest(batch, "merge_test", "t", ["k"], ["ts"])
+    got = {r.k: r.v for r in again.collect()}
+    assert len(got) == 51 and again.count() == 51
+    assert got[3] == "new" and got[99] == "added" and got[4] == "a4"
