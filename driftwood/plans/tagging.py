@@ -17,6 +17,28 @@ from pyspark.sql import functions as F
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 
 
+#: English closed-class words and common irregular past forms with their Penn Treebank tags,
+#: used for lower-case words the learned lexicon has not seen.
+CLOSED_CLASS = {
+    "DT": "a an the this that these those every each no some any all another either neither",
+    "IN": ("in on at by for with from near over after before under about into of to through across behind "
+           "without during against between beyond around despite since until upon within outside inside"),
+    "CC": "and but or nor yet",
+    "PRP": "i you he she it we they me him her us them",
+    "RB": "not never again always here there today now soon also still just",
+    "VBD": ("found broke lost built won saw made took gave left sold held ran came went got heard kept told "
+            "wrote sang began brought bought fell felt met paid said sent stood threw drew"),
+}
+
+
+def _closed_class_map() -> Column:
+    pairs = []
+    for tag, words in CLOSED_CLASS.items():
+        for w in words.split():
+            pairs += [F.lit(w), F.lit(tag)]
+    return F.create_map(*pairs)
+
+
 def split_whitespace(c: Column) -> Column:
     """Split at every run of white space; leading or trailing white space gives an empty end token."""
     return F.split(c, WHITESPACE_RUN, -1)
@@ -42,7 +64,7 @@ def rule_tag(token: Column) -> Column:
     capitalised = token.rlike(r"^[A-ZÀ-Þ]")
     return (F.when(token.rlike(r"^[0-9][0-9.,:/-]*$"), F.lit("CD"))
             .when(token.rlike(r"^[^\p{L}\p{N}]+$"), F.lit("."))
-            .when(capitalised & lower_tail.rlike(r"(ians|ers|ists|ites|s)$"), F.lit("NNPS"))
+            .when(capitalised & lower_tail.rlike(r"(ians|ers|ists|ites)$"), F.lit("NNPS"))
             .when(capitalised, F.lit("NNP"))
             .when(lower_tail.rlike(r"ly$"), F.lit("RB"))
             .when(lower_tail.rlike(r"ed$"), F.lit("VBD"))
@@ -59,7 +81,9 @@ def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
                .select(F.col("token").alias("_l"), F.col("tag").alias("_lower")))
     joined = (tokens.join(exact, F.col("token") == F.col("_t"), "left")
               .join(lowered, (F.col("position") == 0) & (F.lower("token") == F.col("_l")), "left"))
-    tag = F.coalesce(F.col("_exact"), F.col("_lower"), rule_tag(F.col("token")))
+    closed = F.when((F.col("token") == F.lower("token")) | (F.col("position") == 0),
+                    F.try_element_at(_closed_class_map(), F.lower("token")))
+    tag = F.coalesce(F.col("_exact"), F.col("_lower"), closed, rule_tag(F.col("token")))
     return joined.select("post_id", "position", "token", tag.alias("tag"))
 
 
