@@ -45,9 +45,11 @@ def test_word_counts_keep_empty_end_tokens(spark):
     assert got == {"": 3, "a": 2, "b": 1}
 
 
-def test_tagger_accuracy_on_held_out_titles(spark, sf001):
-    tagged = T.post_title_pos_tags(spark, sf001)
-    held = T._labels(spark, sf001).where(~F.col("post_id").rlike("[0-9]$"))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_tagger_accuracy_on_held_out_titles(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    tagged = T.post_title_pos_tags(spark, root)
+    held = T._labels(spark, root).where(~F.col("post_id").rlike("[0-9]$"))
     joined = held.alias("g").join(tagged.alias("t"), ["post_id", "position"], "left")
     stats = joined.agg(F.count(F.lit(1)).alias("n"),
                        F.count(F.when(F.col("g.tag") == F.col("t.tag"), 1)).alias("ok"),
