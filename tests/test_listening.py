@@ -38,6 +38,7 @@ def _events(spark, rows):
     return spark.createDataFrame(rows, EVENT_COLS)
 
 
+# Events below are made up for the tests: one listener, invented names and songs.
 def _ev(line, page="NextSong", ts=0, user="1", level="free", song=None, artist=None, length=None,
         file="log_data/2019/03/2019-03-01-events.s00.json"):
     return (file, line, page, ts, user, "Ann", "Lee", "F", level, song, artist, length, 7, "X", '"ua"')
@@ -64,6 +65,7 @@ def test_users_keep_latest_level_and_skip_blank_ids(spark):
 
 
 def test_lookup_first_match_case_and_null_length(spark):
+    # A made-up catalogue: one title under two song ids.
     catalog = spark.createDataFrame(
         [("SO2", "Song", "AR1", 0, 100.0, "Band", "", None, None),
          ("SO1", "Song", "AR1", 0, 100.0, "Band", "", None, None)],

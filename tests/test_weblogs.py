@@ -32,6 +32,7 @@ def _parse(spark, lines):
 
 
 def test_grammar_edge_cases(spark):
+    # Made-up log lines, one per grammar case.
     lines = [
         'h1 - - [05/Mar/2020:23:30:00 -0400] "GET /a HTTP/1.0" 200 -',
         'h2 - - [05/Mar/2020:23:30:00 -0400] "GET /b" 200 12',
@@ -49,6 +50,7 @@ def test_grammar_edge_cases(spark):
 
 
 def test_size_ranking_text_versus_number(spark):
+    # Made-up log lines that differ only in their size field.
     lines = [f'h - - [05/Mar/2020:23:30:00 -0400] "GET /s{s} HTTP/1.0" 200 {s}'
              for s in ("999", "1000", "3000000000", "x")]
     cols = _parse(spark, lines)
