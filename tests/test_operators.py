@@ -41,3 +41,20 @@ def test_merge_rewrites_only_touched_buckets_and_is_idempotent(spark):
     got = {r.k: r.v for r in again.collect()}
     assert len(got) == 51 and again.count() == 51
     assert got[3] == "new" and got[99] == "added" and got[4] == "a4"
+
+
+def test_sorted_layout_files_cover_disjoint_sorted_ranges(spark):
+    from driftwood.operators.tables import create_namespace, write_sorted
+
+    df = spark.createDataFrame([((i * 7919) % 1000, i) for i in range(1000)], "k int, v int").repartition(5)
+    create_namespace(spark, "layout_test")
+    write_sorted(df, "layout_test", "sorted_t", "k", files=4)
+    stored = spark.table("layout_test.sorted_t")
+    per_file = (stored.groupBy(F.col("_metadata.file_path").alias("f"))
+                .agg(F.min("k").alias("lo"), F.max("k").alias("hi"), F.count(F.lit(1)).alias("n"))
+                .orderBy("lo").collect())
+    assert sum(r.n for r in per_file) == 1000 and len(per_file) > 1
+    assert all(a.hi < b.lo for a, b in zip(per_file, per_file[1:]))
+    for r in per_file:
+        keys = [x.k for x in spark.read.parquet(r.f).collect()]
+        assert keys == sorted(keys)
