@@ -105,3 +105,19 @@ def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
     best = F.max(F.struct(*[F.col(c).alias(f"f{i}") for i, c in enumerate(fields)])).alias("_best")
     out = df.groupBy(*key).agg(best)
     return out.select(*key, *[F.col(f"_best.f{fields.index(c)}").alias(c) for c in keep])
+
+
+def map_to_columns(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Turn entries of a map column into string columns named by their keys; an absent key gives null."""
+    return df.select(*[F.col(column)[k].alias(k) for k in keys])
+
+
+def explode_items(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
+    """One row per element of an array column; null and empty arrays give no rows."""
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.explode(column).alias(name or column))
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert columns to the given types; text that does not convert becomes null."""
+    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])

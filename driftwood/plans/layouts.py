@@ -159,25 +159,34 @@ def write_tuned_layout(star: Star, database: str = TUNED_DB, buckets: int | None
     write_replicated_dimensions(star, database)
 
 
+def compare_timings(plain: DataFrame, tuned: DataFrame, key: str) -> DataFrame:
+    """Left-join two ``(key, rows, seconds)`` measurement tables and add the percent improvement."""
+    left = plain.select(key, F.col("rows").alias("plain_rows"), F.col("seconds").alias("plain_seconds"))
+    right = tuned.select(key, F.col("rows").alias("tuned_rows"), F.col("seconds").alias("tuned_seconds"))
+    joined = left.join(right, key, "left")
+    return joined.select(key, "plain_rows", "tuned_rows", "plain_seconds", "tuned_seconds",
+                         percent_improvement("plain_seconds", "tuned_seconds").alias("improvement_pct"))
+
+
+def time_queries(star: Star, colocated: bool = False) -> list[tuple[str, int, float]]:
+    """Run each star query once to the ``noop`` sink: ``(query_name, rows, seconds)``."""
+    out = []
+    for name, query in STAR_QUERIES.items():
+        kwargs = {"colocated": True} if (colocated and name == "ssb_daily_discount_revenue") else {}
+        t0 = time.perf_counter()
+        rows = _run_and_count(query(star, **kwargs))
+        out.append((name, rows, time.perf_counter() - t0))
+    return out
+
+
 def compare_layouts(plain: Star, tuned: Star) -> DataFrame:
-    """Run each star query once per layout to the ``noop`` sink; report rows, seconds and improvement."""
+    """Run each star query once per layout with nothing cached; report rows, seconds and improvement."""
     spark = plain["lineorder"].sparkSession
     spark.catalog.clearCache()
-    report = []
-    for name, query in STAR_QUERIES.items():
-        row = [name]
-        times = []
-        for star in (plain, tuned):
-            kwargs = {"colocated": True} if (star is tuned and name == "ssb_daily_discount_revenue") else {}
-            t0 = time.perf_counter()
-            result = query(star, **kwargs)
-            rows = _run_and_count(result)
-            times.append(time.perf_counter() - t0)
-            row.append(rows)
-        report.append((name, row[1], row[2], times[0], times[1]))
-    out = spark.createDataFrame(report, "query_name string, plain_rows bigint, tuned_rows bigint, "
-                                        "plain_seconds double, tuned_seconds double")
-    return out.withColumn("improvement_pct", percent_improvement("plain_seconds", "tuned_seconds"))
+    schema = "query_name string, rows bigint, seconds double"
+    plain_times = spark.createDataFrame(time_queries(plain), schema)
+    tuned_times = spark.createDataFrame(time_queries(tuned, colocated=True), schema)
+    return compare_timings(plain_times, tuned_times, "query_name")
 
 
 def _run_and_count(df: DataFrame) -> int:

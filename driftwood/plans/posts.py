@@ -75,6 +75,13 @@ def annotate(labels: DataFrame, titles: DataFrame) -> DataFrame:
         titles.select("post_id", F.col("title").alias("text")), "post_id", "left")
 
 
+def proper_nouns(annotated: DataFrame, tags=PROPER_NOUN_TAGS) -> DataFrame:
+    """``(word, tag)`` of every proper-noun annotation, read from the annotation's metadata map."""
+    items = annotated.select(F.explode("pos").alias("a"))
+    return items.where(F.col("a.result").isin(list(tags))).select(
+        F.col("a.metadata")["word"].alias("word"), F.col("a.result").alias("tag"))
+
+
 def annotation_fields(annotated: DataFrame) -> DataFrame:
     """Project through the array of structs: text, per-word metadata maps and tags."""
     return annotated.select("post_id", "text", F.col("pos.metadata").alias("metadata"),

@@ -27,6 +27,11 @@ def structure_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     return staged.withColumn("parsed", fields_map(F.col("_groups"))).drop("_groups")
 
 
+def structure_as_text(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Add ``parsed`` as one JSON text per line (the map rendered as JSON), null when the line does not parse."""
+    return structure_lines(lines, column).withColumn("parsed", F.to_json("parsed"))
+
+
 def flatten_fields(structured: DataFrame) -> DataFrame:
     """The map as typed columns plus ``content_size_bytes``; other columns are kept in front."""
     keep = [c for c in structured.columns if c != "parsed"]

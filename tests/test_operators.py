@@ -58,3 +58,38 @@ def test_sorted_layout_files_cover_disjoint_sorted_ranges(spark):
     for r in per_file:
         keys = [x.k for x in spark.read.parquet(r.f).collect()]
         assert keys == sorted(keys)
+
+
+def test_small_column_operators(spark):
+    from driftwood.operators.relational import cast_columns, explode_items, map_to_columns
+
+    df = spark.createDataFrame([({"a": "1", "b": "x"}, ["p", "q"]), ({"a": "2"}, [])], "m map<string,string>, xs array<string>")
+    cols = map_to_columns(df, "m", ["a", "b", "c"]).collect()
+    assert [tuple(r) for r in cols] == [("1", "x", None), ("2", None, None)]
+    assert [r.xs for r in explode_items(df.select("xs"), "xs").collect()] == ["p", "q"]
+    typed = cast_columns(map_to_columns(df, "m", ["a", "b"]), {"a": "int", "b": "int"}).collect()
+    assert [tuple(r) for r in typed] == [(1, None), (2, None)]
+
+
+def test_proper_nouns_from_annotations_and_log_text(spark):
+    from driftwood.plans.posts import annotate, proper_nouns
+    from driftwood.plans.weblogs import structure_as_text
+
+    labels = spark.createDataFrame([("p", 0, "Anna", "NNP"), ("p", 1, "sings", "VBZ"), ("p", 2, "Alps", "NNPS")],
+                                   "post_id string, position int, token string, tag string")
+    titles = spark.createDataFrame([("p", "Anna sings Alps")], "post_id string, title string")
+    got = sorted(tuple(r) for r in proper_nouns(annotate(labels, titles)).collect())
+    assert got == [("Alps", "NNPS"), ("Anna", "NNP")]
+    # A made-up log line and a line that does not parse.
+    lines = spark.createDataFrame([('h - - [05/Mar/2020:23:30:00 -0400] "GET /a HTTP/1.0" 200 5',), ("junk",)], "value string")
+    text = {r.value: r.parsed for r in structure_as_text(lines).collect()}
+    assert '"host":"h"' in text[lines.first().value] and text["junk"] is None
+
+
+def test_compare_timings_reports_improvement(spark):
+    from driftwood.plans.layouts import compare_timings
+
+    plain = spark.createDataFrame([("q1", 3, 2.0), ("q2", 1, 0.0)], "query_name string, rows bigint, seconds double")
+    tuned = spark.createDataFrame([("q1", 3, 1.0)], "query_name string, rows bigint, seconds double")
+    got = {r.query_name: r.improvement_pct for r in compare_timings(plain, tuned, "query_name").collect()}
+    assert got == {"q1": 50.0, "q2": None}
