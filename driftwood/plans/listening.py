@@ -15,7 +15,7 @@ Dimensions ``songs``, ``artists``, ``users`` and ``time`` and the fact ``songpla
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,6 +207,35 @@ def user_level_changes(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFram
                       "first_paid_at", "last_level")
 
 
+def user_level_history(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+    """Per listener, one row per run of consecutive plays at one level: ``valid_from`` is the
+    run's first play, ``valid_to`` the first play of the next run (null for the current one).
+
+    Plays are ordered by (ts, log_file, line_no); plays without a level are skipped. A play
+    starts a run when the play before it had another level. The previous play is found in
+    per user-hour windows, and for the first play of a chunk from the last play of the
+    chunk before; only run starts (one per level change) are then windowed per user.
+    """
+    plays = distinct_lines(filter_plays(events), ["userId", "ts", "level"]).select(
+        user_id_of().alias("user_id"), "ts", *LINE_KEY, "level").where(
+        F.col("user_id").isNotNull() & F.col("level").isNotNull())
+    order = ["ts", *LINE_KEY]
+    staged = plays.withColumn("_chunk", F.floor(F.col("ts") / chunk_ms))
+    inside = Window.partitionBy("user_id", "_chunk").orderBy(*order)
+    rows = staged.select("user_id", "_chunk", *order, "level", F.lag("level").over(inside).alias("_prev"),
+                         F.row_number().over(inside).alias("_i"))
+    ends = staged.groupBy("user_id", "_chunk").agg(F.max_by("level", F.struct(*order)).alias("_last"))
+    across = Window.partitionBy("user_id").orderBy("_chunk")
+    before = ends.select("user_id", "_chunk", F.lag("_last").over(across).alias("_before"))
+    firsts = rows.where(F.col("_i") == 1).join(before, ["user_id", "_chunk"]).select(
+        "user_id", *order, "level", F.col("_before").alias("_prev"))
+    inner = rows.where(F.col("_i") > 1).select("user_id", *order, "level", "_prev")
+    starts = inner.unionByName(firsts).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("level")))
+    runs = Window.partitionBy("user_id").orderBy(*order)
+    return starts.select("user_id", "level", epoch_ms_to_timestamp("ts").alias("valid_from"),
+                         epoch_ms_to_timestamp(F.lead("ts").over(runs)).alias("valid_to"))
+
+
 def session_summary(events: DataFrame) -> DataFrame:
     plays = distinct_lines(filter_plays(events), ["sessionId", "userId", "ts", "song", "artist"])
     out = plays.groupBy(F.col("sessionId").alias("session_id")).agg(
@@ -338,6 +367,11 @@ def q_user_level_changes(spark: SparkSession, root: str) -> DataFrame:
     return user_level_changes(_events(spark, root))
 
 
+def q_user_level_history(spark: SparkSession, root: str) -> DataFrame:
+    """Subscription-level periods of every listener."""
+    return user_level_history(_events(spark, root))
+
+
 def q_session_summary(spark: SparkSession, root: str) -> DataFrame:
     return session_summary(_events(spark, root))
 
@@ -466,6 +500,17 @@ SELECT user_id, COUNT(*) AS plays, CAST(COALESCE(any_value(ch.level_changes), 0)
 FROM p LEFT JOIN ch USING (user_id) GROUP BY user_id
 """
 
+USER_LEVEL_HISTORY_SQL = f"""
+WITH {_PLAYS},
+p AS (SELECT TRY_CAST(userId AS BIGINT) AS user_id, ts, log_file, line_no, level FROM plays
+      WHERE NOT regexp_matches(userId, '{BLANK}') AND TRY_CAST(userId AS BIGINT) IS NOT NULL AND level IS NOT NULL),
+l AS (SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts, log_file, line_no) AS prev FROM p),
+s AS (SELECT * FROM l WHERE prev IS NULL OR prev <> level)
+SELECT user_id, level, epoch_ms(ts) AS valid_from,
+       epoch_ms(lead(ts) OVER (PARTITION BY user_id ORDER BY ts, log_file, line_no)) AS valid_to
+FROM s
+"""
+
 SESSION_SUMMARY_SQL = f"""
 WITH {_PLAYS}
 SELECT sessionId AS session_id, MAX(CASE WHEN NOT regexp_matches(userId, '{BLANK}') THEN TRY_CAST(userId AS BIGINT) END) AS user_id,

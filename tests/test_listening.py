@@ -18,6 +18,7 @@ ORACLES = [
     (L.q_top_songs_by_plays, L.TOP_SONGS_SQL),
     (L.q_top_artists_by_plays, L.TOP_ARTISTS_SQL),
     (L.q_user_level_changes, L.USER_LEVEL_CHANGES_SQL),
+    (L.q_user_level_history, L.USER_LEVEL_HISTORY_SQL),
     (L.q_session_summary, L.SESSION_SUMMARY_SQL),
     (L.q_catalogue_match_rate, L.CATALOGUE_MATCH_RATE_SQL),
     (L.q_event_log_arrival_report, L.EVENT_LOG_ARRIVAL_SQL),
@@ -117,3 +118,13 @@ def test_colisten_rank_matches_power_iteration(spark, sf001):
     assert set(got) == set(nodes)
     assert max(abs(got[a] - r[idx[a]]) / r[idx[a]] for a in nodes) < 1e-6
     assert abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_level_history_runs_across_chunks(spark):
+    hour = 3_600_000
+    rows = [_ev(0, ts=0, level="free"), _ev(1, ts=hour - 1, level="paid"), _ev(2, ts=hour, level="paid"),
+            _ev(3, ts=3 * hour, level="free"), _ev(4, ts=3 * hour + 5, level=None), _ev(5, ts=4 * hour, level="free")]
+    got = [(r.level, r.valid_from, r.valid_to) for r in
+           L.user_level_history(_events(spark, rows)).orderBy("valid_from").collect()]
+    t = [dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=m) for m in (0, hour - 1, 3 * hour)]
+    assert got == [("free", t[0], t[1]), ("paid", t[1], t[2]), ("free", t[2], None)]
