@@ -246,6 +246,19 @@ def session_summary(events: DataFrame) -> DataFrame:
                       ((F.col("t1") - F.col("t0")) / 1000.0).alias("seconds"), "distinct_songs")
 
 
+def artist_location_monthly_plays(fact: DataFrame, artists: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per artist location and UTC month, over plays of catalogue artists.
+
+    The empty location is its own group; the artist dimension has one row per artist, so
+    the join keeps one row per play. Counts are partial aggregates, so a location holding
+    most plays costs one partial row per task.
+    """
+    places = artists.select("artist_id", F.col("location").alias("artist_location"))
+    located = fact.where(F.col("artist_id").isNotNull()).join(places, "artist_id")
+    return located.groupBy("artist_location", F.date_trunc("month", "start_time").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
+
+
 def catalogue_match_rate(fact: DataFrame) -> DataFrame:
     out = fact.groupBy(F.to_date("start_time").alias("play_date")).agg(
         F.count(F.lit(1)).alias("plays"), F.count("song_id").alias("matched"))
@@ -376,6 +389,11 @@ def q_session_summary(spark: SparkSession, root: str) -> DataFrame:
     return session_summary(_events(spark, root))
 
 
+def q_artist_location_monthly_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Where the played artists come from, month by month."""
+    return artist_location_monthly_plays(_fact(spark, root), artists_dim(_catalog(spark, root)))
+
+
 def q_catalogue_match_rate(spark: SparkSession, root: str) -> DataFrame:
     return catalogue_match_rate(_fact(spark, root))
 
@@ -520,6 +538,14 @@ SELECT sessionId AS session_id, MAX(CASE WHEN NOT regexp_matches(userId, '{BLANK
 FROM plays GROUP BY 1
 """
 
+ARTIST_LOCATION_MONTHLY_PLAYS_SQL = f"""
+WITH {_LOOKUP}
+SELECT a.location AS artist_location, date_trunc('month', f.start_time) AS month_start, COUNT(*) AS plays,
+       COUNT(DISTINCT f.user_id) AS listeners
+FROM fact f JOIN artists a USING (artist_id)
+GROUP BY 1, 2
+"""
+
 CATALOGUE_MATCH_RATE_SQL = f"""
 WITH {_LOOKUP}
 SELECT CAST(start_time AS DATE) AS play_date, COUNT(*) AS plays, COUNT(song_id) AS matched,

@@ -21,6 +21,7 @@ ORACLES = [
     (L.q_user_level_history, L.USER_LEVEL_HISTORY_SQL),
     (L.q_session_summary, L.SESSION_SUMMARY_SQL),
     (L.q_catalogue_match_rate, L.CATALOGUE_MATCH_RATE_SQL),
+    (L.q_artist_location_monthly_plays, L.ARTIST_LOCATION_MONTHLY_PLAYS_SQL),
     (L.q_event_log_arrival_report, L.EVENT_LOG_ARRIVAL_SQL),
 ]
 
