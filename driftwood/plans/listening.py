@@ -172,7 +172,9 @@ def plays_by_level_hour(events: DataFrame) -> DataFrame:
 def top_songs(fact: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
     counts = fact.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
     top = ranked(counts, [F.col("plays").desc(), F.col("song_id").asc()], k)
-    return top.join(songs.select("song_id", "title"), "song_id", "left").select(
+    # Matched ids come from the song dimension, so an inner join keeps all k rows; the top
+    # side has at most k rows and is broadcast instead of moving the dimension.
+    return songs.select("song_id", "title").join(F.broadcast(top), "song_id").select(
         "rank", "song_id", "title", "plays")
 
 
@@ -180,7 +182,7 @@ def top_artists(fact: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
     counts = fact.where(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("plays"))
     top = ranked(counts, [F.col("plays").desc(), F.col("artist_id").asc()], k)
-    return top.join(artists.select("artist_id", "name"), "artist_id", "left").select(
+    return artists.select("artist_id", "name").join(F.broadcast(top), "artist_id").select(
         "rank", "artist_id", "name", "plays")
 
 
