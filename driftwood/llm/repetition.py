@@ -19,10 +19,12 @@ from driftwood.llm.textblocks import IS_SPACE, Block, lines, mixed, runs, span_h
 from driftwood.session import read_table
 
 #: Largest share of a text's word characters that may lie in repeats of runs of n words.
-MAX_RUN_SHARE = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
-#: Largest share of characters, and of lines, that may lie in repeated lines.
+MAX_RUN_SHARE = {5: 0.25, 6: 0.24, 7: 0.23, 8: 0.22, 9: 0.21, 10: 0.20}
+#: Largest share of characters, and of lines, that may lie in repeated lines. One or two
+#: repeated lines, such as a header that returns as a footer, are never too many.
 MAX_LINE_CHARS = 0.20
 MAX_LINES = 0.30
+FREE_LINES = 2
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -126,7 +128,8 @@ def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
     """
     measures = measure_repetition(read_table(spark, root, "documents"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    clean = (F.col("line_share") <= MAX_LINES) & (F.col("line_char_share") <= MAX_LINE_CHARS)
+    clean = ((F.col("n_dup_lines") <= FREE_LINES)
+             | (F.col("line_share") <= MAX_LINES) & (F.col("line_char_share") <= MAX_LINE_CHARS))
     for length, most in MAX_RUN_SHARE.items():
         clean &= F.col("run_shares")[length] <= most
     return measures.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
