@@ -105,11 +105,16 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+def text_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which the hash of any span follows."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers(len(data) + 1)[0][:-1], out=total[1:])
+    return total
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, the same wherever the bytes stand."""
-    up, down = powers(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:-1], out=total[1:])
+    total, down = text_sums(data), powers(len(data) + 1)[1]
     return mixed((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
