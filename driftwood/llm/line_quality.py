@@ -198,6 +198,12 @@ def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
     return docs.mapInArrow(scored, schema)
 
 
+def keep_good(docs: DataFrame, sample: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
+    """The rows of ``docs`` whose quality is at least ``keep_from``, by a field fitted on ``sample`` and ``labels``."""
+    scored = score_quality(docs, fit_quality(sample, labels))
+    return scored.where(F.col("_quality") >= keep_from).select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Score every document's quality; keep those that score at least 0.7.
 

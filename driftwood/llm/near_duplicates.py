@@ -214,6 +214,26 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, dist
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, words_each: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest id.
+
+    All columns are kept. Of rows that share that id one stays. Rows without an id cannot be
+    chosen by it; one of each different text among them stays.
+    """
+    groups = near_duplicate_groups(docs, words_each, distance)
+    chosen = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
+    chosen = cut_lineage(chosen)
+    kept = docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
+    repeated = chosen.where("_rows > 1").select("doc_id")
+    if repeated.limit(1).count():
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(
+            kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    nameless = docs.where(F.col("doc_id").isNull())
+    if nameless.limit(1).count():
+        kept = kept.unionByName(nameless.dropDuplicates(["text"]))
+    return kept.select(*docs.columns)
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document; the fingerprint is 16 hexadecimal digits."""
     groups = near_duplicate_groups(read_table(spark, root, "documents"))
