@@ -211,7 +211,9 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, dist
     names = linked.groupBy("component").agg(F.min("_first").alias("_name"))
     named = distinct.join(linked.join(names, "component").select("fingerprint", "_name"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("_name", "_first").alias("component_id"))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Stored first, so that the join has an exchange of its own on both sides and can split a
+    # fingerprint that very many documents share.
+    return marked.join(cut_lineage(named), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words_each: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
