@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from driftwood.llm.textblocks import text_blocks
 from driftwood.llm.tokens import encoder, tokenizer_digest, tokenizer_path
-from driftwood.session import read_table, scratch_dir
+from driftwood.session import cut_lineage, read_table, scratch_dir
 
 TOKEN_LIMIT = 512
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -52,8 +52,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
                                   ["tokenizer", "digest", "n_tokens"])
 
     missing.mapInArrow(encoded, CACHE_SCHEMA).write.mode("append").parquet(cache)
-    return (texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest")
-            .join(cached_counts(spark, cache, version), "digest").select("doc_id", "n_bytes", "n_tokens"))
+    # Stored first, so that the join can split a text that very many documents share.
+    counts = cut_lineage(cached_counts(spark, cache, version))
+    return (texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest").join(counts, "digest")
+           .select("doc_id", "n_bytes", "n_tokens"))
 
 
 def document_tokens(spark: SparkSession, root: str, cache: str | None = None, tokenizer: str | None = None) -> DataFrame:
