@@ -141,22 +141,30 @@ def revealing_terms(docs: DataFrame, found: DataFrame, threshold: float = THRESH
         return (rows.groupBy(*by, "_key").agg(F.count(F.lit(1)).alias("n")).groupBy(*by)
                 .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= support))
 
-    together = cut_lineage(counted(pairs, "entity", "term").select("entity", "term", F.col("n").alias("both")))
-    terms = together.select("term").distinct()
+    def telling(rows: DataFrame) -> DataFrame:
+        """Pairs whose term discloses enough, given documents with the entity, the term (``with_term``) and both."""
+        information = -F.log(F.col("with_entity") / total)
+        shared = F.log(F.col("both") * float(total) / (F.col("with_entity") * F.greatest("with_term", "both")))
+        return rows.where((information > 0) & (shared >= (threshold - 1e-9) * information))
+
+    together = (counted(pairs, "entity", "term").select("entity", "term", F.col("n").alias("both"))
+                .join(counted(mentions, "entity").select("entity", F.col("n").alias("with_entity")), "entity"))
+    # A term stands in at least as many documents as it stands next to entities in. Common
+    # words fail by that alone, and their documents need not be counted.
+    beside = (near.select(F.explode(F.array_distinct(F.transform("_near", lambda t: t["term"]))).alias("term"))
+              .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    possible = cut_lineage(telling(together.join(beside, "term")).drop("with_term"))
+    terms = possible.select("term").distinct()
     n_terms = terms.count()
     if not n_terms:
         return found.limit(0).select("_key", F.array().cast(_SPANS).alias("_terms"))
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
     frequency = (words.join(F.broadcast(terms) if n_terms <= MAX_BROADCAST_TERMS else terms, "term")
                  .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    alone = counted(mentions, "entity").select("entity", F.col("n").alias("with_entity"))
-    information = -F.log(F.col("with_entity") / total)
-    disclosed = F.log(F.col("both") * float(total) / (F.col("with_entity") * F.greatest("with_term", "both"))) / information
-    telling = (together.join(frequency, "term").join(alone, "entity")
-               .where((information > 0) & (disclosed >= threshold - 1e-9)).select("entity", "term"))
+    revealing = telling(possible.join(frequency, "term")).select("entity", "term")
     places = near.dropDuplicates(["_key"]).select("_key", F.explode("_near").alias("at")).select("_key", "at.*")
     span = F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value"))
-    return (places.join(telling, ["entity", "term"]).groupBy("_key")
+    return (places.join(revealing, ["entity", "term"]).groupBy("_key")
             .agg(F.array_sort(F.collect_set(span)).alias("_terms")))
 
 
