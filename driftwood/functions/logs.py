@@ -82,7 +82,7 @@ def parse_log_time(c: Column | str) -> Column:
 def size_bytes(c: Column | str) -> Column:
     """A size as a 64-bit integer when it is a run of decimal digits that fits; else null."""
     c = as_col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def split_spaces(c: Column | str) -> Column:

@@ -8,7 +8,7 @@ no per-step total, runs several steps per Spark job, and is normalised to sum 1
 the end. Each step contracts the error by ``d``.
 
 Nodes and links are hash-partitioned once, by node and by source, into a number of
-partitions sized by the node count. Each step joins links to ranks without an exchange,
+partitions sized by the node and edge counts. Each step joins links to ranks without an exchange,
 shuffles only the per-target contributions (partitioned the same way) and joins them back
 to the nodes without another exchange. Every block of steps ends in a checkpoint, which
 keeps the lineage short and bounds what a lost executor recomputes.
@@ -23,22 +23,31 @@ from driftwood.session import cut_lineage
 
 #: Nodes per partition the iteration aims at.
 NODES_PER_PARTITION = 200_000
+#: Edges per partition the iteration aims at.
+EDGES_PER_PARTITION = 1_000_000
+
+
+def partitions_for(nodes: int, edges: int) -> int:
+    """Partitions that hold a bounded number of nodes and of edges each."""
+    return max(1, -(-nodes // NODES_PER_PARTITION), -(-edges // EDGES_PER_PARTITION))
 
 
 def stationary_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_error: float = 1e-7,
                     max_steps: int = 1000, steps_per_job: int = 5) -> DataFrame:
     """``(node, rank)`` for ``nodes(node)`` and ``edges(src, dst, weight)``; ranks sum to 1.
 
-    Iteration stops once every rank is within ``rel_error`` of the exact one: no rank is
-    below ``(1 - d) / N``, and after a block of ``b`` steps that changed the vector by
-    ``delta`` (L1) the remaining error is at most ``delta * d^b / (1 - d^b)``.
+    Iteration stops once a block of ``b`` steps changes no rank by more than about
+    ``rel_error`` of its value. Changes shrink by ``d`` a step, so what further blocks would
+    add up to is ``d^b / (1 - d^b)`` of the last change. Ranks that still move more after
+    ``max_steps`` raise an error.
     """
     spark = nodes.sparkSession
     distinct_nodes = cut_lineage(nodes.select("node").distinct())
     n = distinct_nodes.count()
     if n == 0:
         return distinct_nodes.withColumn("rank", F.lit(0.0))
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // NODES_PER_PARTITION)))
+    edges = cut_lineage(edges)
+    parts = partitions_for(n, edges.count())
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("W"))
     links = cut_lineage(edges.join(out_weight, "src")
                         .select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
@@ -46,7 +55,7 @@ def stationary_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, r
     graph_nodes = cut_lineage(distinct_nodes.repartition(parts, "node"))
 
     shrink = damping ** steps_per_job
-    tol = rel_error * (1 - damping) ** 2 / n * (1 - shrink) / shrink
+    tol = rel_error * (1 - shrink) / shrink
     start = cut_lineage(graph_nodes.withColumn("x", F.lit(1.0 / n)))
     x = start
     for step in range(1, max_steps + 1):
@@ -58,9 +67,11 @@ def stationary_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, r
         if step % steps_per_job == 0 or step == max_steps:
             x = cut_lineage(x)
             delta = (x.join(start.select("node", F.col("x").alias("x0")), "node")
-                     .agg(F.sum(F.abs(F.col("x") - F.col("x0")))).first()[0])
+                     .agg(F.max(F.abs(F.col("x") - F.col("x0")) / F.col("x"))).first()[0])
             start = x
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by {delta:.1e} of their value after {max_steps} steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

@@ -79,19 +79,6 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: Column | str | Sequence[
     return fact.join(F.broadcast(dim) if replicate else dim, on, "inner")
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, Column | str, bool]]) -> DataFrame:
-    """Chain inner joins of a fact to several dimensions, most selective first.
-
-    Each entry is ``(dimension, condition, replicate)``. Dimensions not marked for
-    replication are left to the planner, which broadcasts them only when its size
-    estimate (or the adaptive run-time size) is under the broadcast threshold.
-    """
-    out = fact
-    for dim, cond, replicate in dims:
-        out = join_dimension(out, dim, cond, replicate)
-    return out
-
-
 def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
                   keep: Sequence[str]) -> DataFrame:
     """One row per ``key``: the ``keep`` columns of the row greatest in ``order`` then ``keep``.

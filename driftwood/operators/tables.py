@@ -44,11 +44,6 @@ def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
-def drop_tables(spark: SparkSession, database: str, tables: Sequence[str]) -> None:
-    for t in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, t)}")
-
-
 def write_plain(df: DataFrame, database: str, table: str, mode: str = "overwrite") -> str:
     """Store a table with no placement or sort hints."""
     name = qualified(database, table)
@@ -91,8 +86,9 @@ def write_replicated(df: DataFrame, database: str, table: str, sort_key: str | N
     """Store a small dimension and mark it for replication, recording its size in bytes."""
     spark = df.sparkSession
     name = qualified(database, table)
-    out = df.sortWithinPartitions(sort_key) if sort_key else df
-    out.coalesce(max(1, spark.sparkContext.defaultParallelism)).write.mode("overwrite") \
+    out = df.coalesce(max(1, spark.sparkContext.defaultParallelism))
+    out = out.sortWithinPartitions(sort_key) if sort_key else out
+    out.write.mode("overwrite") \
         .format("parquet").saveAsTable(name)
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{REPLICATE_PROPERTY}' = 'true')")
@@ -121,16 +117,6 @@ def is_replicated(spark: SparkSession, name: str, limit_bytes: int) -> bool:
     return size is not None and size <= limit_bytes
 
 
-def row_counts(spark: SparkSession, database: str, tables: Sequence[str]) -> DataFrame:
-    """``(table_name, rows)`` of several catalog tables, as one union of counts."""
-    frames = [spark.table(qualified(database, t)).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(t).alias("table_name"), "rows") for t in tables]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def overwrite_partitions(df: DataFrame, name: str) -> None:
     """Replace the partitions of table ``name`` that ``df`` has rows for; other partitions stay.
 

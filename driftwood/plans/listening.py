@@ -15,6 +15,8 @@ Dimensions ``songs``, ``artists``, ``users`` and ``time`` and the fact ``songpla
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +30,7 @@ from driftwood.operators.sequence import consecutive_pairs
 from driftwood.operators.sketches import approx_distinct
 from driftwood.operators.tables import append_table, create_namespace, qualified, write_plain
 from driftwood.session import cut_lineage, read_table, use_utc
-from driftwood.sources.files import number_lines, read_json_tree
+from driftwood.sources.files import number_lines, read_json_tree, read_text
 
 EVENTS_TABLE = "listen_events"
 CATALOG_TABLE = "song_catalog"
@@ -316,13 +318,50 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
     return songplays_fact(_events(spark, root), songs_dim(cat), artists_dim(cat))
 
 
-def _written(df: DataFrame, table: str) -> DataFrame:
+def _written(df: DataFrame, root: str, table: str) -> DataFrame:
+    """Write a table into the database of its input folder, so that runs on other inputs leave it alone."""
     spark = df.sparkSession
-    db = create_namespace(spark, DATABASE)
+    db = create_namespace(spark, f"{DATABASE}_{hashlib.sha256(root.encode()).hexdigest()[:12]}")
     write_plain(df, db, table)
     return spark.table(qualified(db, table))
 
 
+def plain_projections(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """One row per log line of any page, with that line's own user, time and songplay fields.
+
+    Nothing is filtered, and repeated users or instants are not merged.
+    """
+    needed = ["song", "artist", "length", "ts", "userId", "firstName", "lastName", "gender", "level", "sessionId",
+              "location", "userAgent"]
+    lines = lookup_song(distinct_lines(events, needed), songs, artists)
+    start = epoch_ms_to_timestamp("ts")
+    parts, weeks = calendar_parts(start), week_and_weekday(start)
+    return lines.select(
+        F.col("log_file").alias("source_file"), F.col("line_no").alias("songplay_id"), start.alias("start_time"),
+        format_timestamp(start, "key").alias("time_key"), parts["hour"].alias("hour"), parts["day"].alias("day"),
+        weeks["week"].alias("week"), parts["month"].alias("month"), parts["year"].alias("year"),
+        weeks["weekday"].alias("weekday"), user_id_of().alias("user_id"), F.col("firstName").alias("first_name"),
+        F.col("lastName").alias("last_name"), "gender", "level", "song_id", "artist_id",
+        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
+
+
+#: Columns of the tables that hold the plain projections; each also has the line's key.
+PLAIN_TABLES = {
+    "plain_users": ["user_id", "first_name", "last_name", "gender", "level"],
+    "plain_time": ["start_time", "time_key", "hour", "day", "week", "month", "year", "weekday"],
+    "plain_songplays": ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"],
+}
+
+
+def q_listening_plain_projections(spark: SparkSession, root: str) -> DataFrame:
+    """Users, time and songplay rows of every logged event, written as three tables and returned side by side."""
+    cat = _catalog(spark, root)
+    rows = cut_lineage(plain_projections(_events(spark, root), songs_dim(cat), artists_dim(cat)))
+    for table, columns in PLAIN_TABLES.items():
+        _written(rows.select("source_file", "songplay_id", *columns), root, table)
+    return rows
+
+
 def q_song_plays_only(spark: SparkSession, root: str) -> DataFrame:
     """Song-play events of the raw log, every column unchanged, repeats kept."""
     return filter_plays(_events(spark, root))
@@ -330,27 +369,27 @@ def q_song_plays_only(spark: SparkSession, root: str) -> DataFrame:
 
 def q_songs_dim(spark: SparkSession, root: str) -> DataFrame:
     """Song dimension, written as table ``songs``."""
-    return _written(songs_dim(_catalog(spark, root)), "songs")
+    return _written(songs_dim(_catalog(spark, root)), root, "songs")
 
 
 def q_artists_dim(spark: SparkSession, root: str) -> DataFrame:
     """Artist dimension, written as table ``artists``."""
-    return _written(artists_dim(_catalog(spark, root)), "artists")
+    return _written(artists_dim(_catalog(spark, root)), root, "artists")
 
 
 def q_users_dim(spark: SparkSession, root: str) -> DataFrame:
     """User dimension, written as table ``users``."""
-    return _written(users_dim(_events(spark, root)), "users")
+    return _written(users_dim(_events(spark, root)), root, "users")
 
 
 def q_time_dim(spark: SparkSession, root: str) -> DataFrame:
     """Time dimension, written as table ``time``."""
-    return _written(time_dim(_events(spark, root)), "time")
+    return _written(time_dim(_events(spark, root)), root, "time")
 
 
 def q_songplays_fact(spark: SparkSession, root: str) -> DataFrame:
     """Songplay fact, written as table ``songplays``."""
-    return _written(_fact(spark, root), "songplays")
+    return _written(_fact(spark, root), root, "songplays")
 
 
 def q_song_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -603,8 +642,13 @@ def read_catalog_files(spark: SparkSession, root: str) -> DataFrame:
 
 def read_event_files(spark: SparkSession, root: str) -> DataFrame:
     """Every event-log line under ``root`` with its file (relative path) and 0-based line number."""
-    numbered = number_lines(read_json_tree(spark, root, EVENT_SCHEMA), root)
-    return numbered.select("source_file", "line_no", *EVENT_SCHEMA.names)
+    return parse_event_lines(number_lines(read_text(spark, root, "*.json"), root))
+
+
+def parse_event_lines(numbered: DataFrame) -> DataFrame:
+    """Event fields of numbered text lines ``(value, source_file, line_no)``; blank lines hold no event."""
+    parsed = numbered.where(F.trim("value") != "").select("source_file", "line_no", F.from_json("value", EVENT_SCHEMA).alias("event"))
+    return parsed.select("source_file", "line_no", "event.*")
 
 
 def build_listening_star(spark: SparkSession, song_root: str, log_root: str, database: str) -> DataFrame:

@@ -46,9 +46,8 @@ def split_whitespace(c: Column) -> Column:
 
 def title_tokens(posts: DataFrame, id_col: str = "post_id", text_col: str = "title") -> DataFrame:
     """``(post_id, position, token)`` for every non-empty white-space token of every title."""
-    exploded = posts.select(id_col, F.posexplode(split_whitespace(F.col(text_col))).alias("position", "token"))
-    return exploded.where(F.col("token") != "").select(
-        F.col(id_col).alias("post_id"), F.col("position").cast("int").alias("position"), "token")
+    filled = F.filter(split_whitespace(F.col(text_col)), lambda token: token != "")
+    return posts.select(F.col(id_col).alias("post_id"), F.posexplode(filled).alias("position", "token"))
 
 
 def learn_lexicon(labels: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.functions.logs import LOG_FIELDS, LOG_PATTERN, capture_groups, fields_map, parse_log_time, size_bytes
+from driftwood.functions.logs import LOG_FIELDS, LOG_PATTERN, capture_groups, fields_map, parse_log_time, size_bytes, split_spaces
 from driftwood.functions.numeric import computed_once
 from driftwood.operators.relational import count_top_k, top_k
 from driftwood.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -32,6 +32,19 @@ def structure_as_text(lines: DataFrame, column: str = "value") -> DataFrame:
     return structure_lines(lines, column).withColumn("parsed", F.to_json("parsed"))
 
 
+def access_log_parsed_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every log line with its fields as one JSON text, for consumers that take a string instead of a map."""
+    return structure_as_text(read_lines(spark, root).select("value"))
+
+
+def access_log_space_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every log line split at each single space, a first look at a log whose format is not known yet."""
+    return read_lines(spark, root).select("value", split_spaces("value").alias("tokenized"))
+
+
+SPACE_TOKENS_SQL = "SELECT line AS value, string_split(line, ' ') AS tokenized FROM access_log_lines"
+
+
 def flatten_fields(structured: DataFrame) -> DataFrame:
     """The map as typed columns plus ``content_size_bytes``; other columns are kept in front."""
     keep = [c for c in structured.columns if c != "parsed"]

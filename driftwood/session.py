@@ -41,6 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # Spark appends a per-application folder; scratch data goes beside it.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError(f"{_CHECKPOINT_KEY} is not set; on a cluster it must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="driftwood-ckpt-")
     sc.setCheckpointDir(local)
     spark.conf.set(_CHECKPOINT_KEY, local)
@@ -56,6 +58,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_dir` made for this run."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return a plan that reads it."""
     checkpoint_root(df.sparkSession)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftwood.operators.validate import TableSpec, invalid_rows, typed_rows, validate_lines
 from driftwood.sources.files import relative_to
-from driftwood.streaming.sinks import read_appended, write_batch
+from driftwood.streaming.sinks import files_a_batch, read_appended, write_batch
 
 
 def _load_batch(spec: TableSpec, sep: str, tickets: str, quarantine: str):
@@ -30,10 +30,10 @@ def _load_batch(spec: TableSpec, sep: str, tickets: str, quarantine: str):
 
 
 def ticket_ingest_stream(spark: SparkSession, root: str, pattern: str, spec: TableSpec, sep: str, tickets: str,
-                         quarantine: str, checkpoint: str, files_per_batch: int = 4,
+                         quarantine: str, checkpoint: str, files_per_batch: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Start validating and loading part files that arrive under ``root/pattern``."""
-    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+    lines = (spark.readStream.format("text").option("lineSep", "\n").option("maxFilesPerTrigger", files_a_batch(spark, files_per_batch))
              .load(f"{root.rstrip('/')}/{pattern}"))
     lines = lines.select(relative_to(F.col("_metadata.file_path"), root).alias("source_file"),
                          F.col("value").alias("line"))

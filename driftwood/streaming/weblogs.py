@@ -15,21 +15,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftwood.plans.weblogs import flatten_fields, structure_lines
 from driftwood.sources.files import relative_to
-from driftwood.streaming.sinks import read_latest, start_with_state_partitions, write_batch
+from driftwood.streaming.sinks import files_a_batch, read_latest, start_with_state_partitions, write_batch
 
 COLUMNS = ["log_file", "value", "host", "client_identd", "user_id", "date_time", "method", "endpoint", "protocol",
            "response_code", "content_size", "content_size_bytes"]
 
 
-def log_line_stream(spark: SparkSession, root: str, pattern: str, files_per_batch: int = 8) -> DataFrame:
+def log_line_stream(spark: SparkSession, root: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
     """Lines of newly arriving files matching ``root/pattern``, with their file relative to ``root``."""
-    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+    lines = (spark.readStream.format("text").option("lineSep", "\n").option("maxFilesPerTrigger", files_a_batch(spark, files_per_batch))
              .load(f"{root.rstrip('/')}/{pattern}"))
     return lines.select(relative_to(F.col("_metadata.file_path"), root).alias("log_file"), "value")
 
 
 def structure_log_stream(spark: SparkSession, root: str, pattern: str, output: str, checkpoint: str,
-                         files_per_batch: int = 8, available_now: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the structuring job: typed rows of every line, unparsed lines kept with null fields."""
     rows = flatten_fields(structure_lines(log_line_stream(spark, root, pattern, files_per_batch))).select(*COLUMNS)
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -43,7 +43,7 @@ def read_structured(spark: SparkSession, output: str) -> DataFrame:
 
 
 def host_count_stream(spark: SparkSession, root: str, pattern: str, output: str, checkpoint: str,
-                      files_per_batch: int = 8, available_now: bool = True,
+                      files_per_batch: int | None = None, available_now: bool = True,
                       state_partitions: int | None = None) -> StreamingQuery:
     """Start the running per-host count; unparsed lines count under a null host."""
     lines = log_line_stream(spark, root, pattern, files_per_batch)
