@@ -62,7 +62,7 @@ class Entries(NamedTuple):
     def unpacked(cls, raw: bytes) -> Entries:
         data = np.frombuffer(zstandard.decompress(raw), np.uint8)
         n, at, out = int(data[:8].view(np.int64)[0]), 8, []
-        for kind in (np.uint64, np.uint16, np.int64):
+        for kind in (np.uint64, np.uint32, np.int64):
             width = np.dtype(kind).itemsize
             out.append(np.ascontiguousarray(data[at:at + n * width].reshape(width, n).T).view(kind).ravel())
             at += n * width
@@ -163,7 +163,7 @@ class Suffixes:
         whole = self.hashes(self.first, self.last + LENGTH)
         self.shard = gram & np.uint64(0xFFFFFF)
         self.key = (gram >> _OWN_BITS << _OWN_BITS) | (whole >> np.uint64(34))
-        self.check = whole.astype(np.uint16)
+        self.check = whole.astype(np.uint32)
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.total[end] - self.total[start]) * self.down[start] + (end - start).astype(np.uint64))
@@ -239,7 +239,9 @@ def _by_window(suffixes: Suffixes, unclear: np.ndarray, shards: int) -> tuple[np
     start = suffixes.windows(unclear)
     key = suffixes.hashes(start, start + LENGTH)
     doc = np.repeat(suffixes.doc[unclear], (suffixes.last - suffixes.first)[unclear] + 1)
-    return start, _Round(key, np.zeros(len(key), np.uint16), key & np.uint64(0xFFFFFF), doc, shards)
+    # Over very many windows 64 bits are not enough; a second hash, of the first half, makes chance matches rare.
+    check = suffixes.hashes(start, start + LENGTH // 2).astype(np.uint32)
+    return start, _Round(key, check, key & np.uint64(0xFFFFFF), doc, shards)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
