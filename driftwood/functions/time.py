@@ -53,4 +53,4 @@ def month_of(c: Column | str) -> Column:
 
 def date_in_name(c: Column | str) -> Column:
     """The ``YYYY-MM-DD`` date written in a file name."""
-    return F.to_date(F.regexp_extract(as_col(c), r"(\d{4}-\d{2}-\d{2})", 1))
+    return F.regexp_extract(as_col(c), r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date")

@@ -79,6 +79,16 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: Column | str | Sequence[
     return fact.join(F.broadcast(dim) if replicate else dim, on, "inner")
 
 
+def dealt_out(dim: DataFrame) -> DataFrame:
+    """``dim`` with its rows spread evenly, for the smaller side of a join whose key may be hot.
+
+    A side that was just grouped by the join key is already placed by it, and adaptive
+    execution splits a hot key only where the join itself has placed both sides. The extra
+    exchange moves the smaller side alone.
+    """
+    return dim.hint("rebalance")
+
+
 def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
                   keep: Sequence[str]) -> DataFrame:
     """One row per ``key``: the ``keep`` columns of the row greatest in ``order`` then ``keep``.

@@ -28,15 +28,17 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
                      reset: bool = False) -> str:
     """Create a database if absent (dropping it first when ``reset``); returns its name.
 
-    The default location is under the shared checkpoint folder, so every executor sees it,
-    in a folder of this application: the session catalog forgets its tables when the
-    application ends, and a later application must not find their folders in its way.
+    With a lasting catalog (a Hive metastore) tables go to its warehouse and stay. The
+    in-memory catalog forgets its tables when the application ends, and a later application
+    must not find their folders in its way: there the default location is a folder of this
+    application under the shared checkpoint folder. :func:`register_distributed` enters such
+    stored tables in another application's catalog.
     """
     if reset:
         spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
-    app = spark.sparkContext.applicationId
-    where = location or f"{checkpoint_root(spark)}/driftwood/warehouse/{app}/{name}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{where}'")
+    if not location and spark.conf.get("spark.sql.catalogImplementation") != "hive":
+        location = f"{checkpoint_root(spark)}/driftwood/warehouse/{spark.sparkContext.applicationId}/{name}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`" + (f" LOCATION '{location}'" if location else ""))
     return name
 
 
@@ -71,6 +73,21 @@ def write_distributed(df: DataFrame, database: str, table: str, key: str, bucket
     return name
 
 
+def register_distributed(spark: SparkSession, database: str, table: str, path: str, key: str, buckets: int,
+                         sort_key: str | None = None) -> str:
+    """Enter a table that :func:`write_distributed` stored under ``path`` in this catalog, with its buckets.
+
+    ``key``, ``buckets`` and ``sort_key`` must be those it was written with. Joins on the key
+    then run without an exchange, as in the application that wrote the table.
+    """
+    name = qualified(database, table)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    order = f" SORTED BY (`{sort_key}`)" if sort_key else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`){order} "
+              f"INTO {buckets} BUCKETS LOCATION '{path}'")
+    return name
+
+
 def write_sorted(df: DataFrame, database: str, table: str, key: str, files: int | None = None) -> str:
     """Store a table range-partitioned and sorted on ``key``: files cover disjoint key ranges."""
     name = qualified(database, table)

@@ -25,7 +25,7 @@ from driftwood.functions.time import (calendar_parts, date_in_name, epoch_ms_to_
                                       week_and_weekday)
 from driftwood.operators.graph import stationary_rank
 from driftwood.operators.merge import merge_latest
-from driftwood.operators.relational import latest_by_key, ranked
+from driftwood.operators.relational import dealt_out, latest_by_key, preview, ranked
 from driftwood.operators.sequence import consecutive_pairs
 from driftwood.operators.sketches import approx_distinct
 from driftwood.operators.tables import append_table, create_namespace, qualified, write_plain
@@ -192,23 +192,28 @@ def user_level_changes(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFram
     """Per listener: plays, level changes between consecutive plays, first paid play, last level.
 
     Plays are ordered by (ts, log_file, line_no); plays without a level are skipped when
-    comparing. Consecutive pairs come from per user-hour windows stitched at the borders,
-    so no task holds all plays of one very active listener.
+    comparing. One pass over per user-hour windows counts the changes inside each hour and
+    keeps its first and last level; a second window compares neighbouring hours. No task
+    holds all plays of one very active listener.
     """
     plays = distinct_lines(filter_plays(events), ["userId", "ts", "level"]).select(
         user_id_of().alias("user_id"), "ts", *LINE_KEY, "level").where(F.col("user_id").isNotNull())
     order = F.struct("ts", *LINE_KEY)
-    totals = plays.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("plays"),
-        epoch_ms_to_timestamp(F.min(F.when(F.col("level") == "paid", F.col("ts")))).alias("first_paid_at"),
-        F.max_by("level", order).alias("last_level"))
-    leveled = plays.where(F.col("level").isNotNull())
-    pairs = consecutive_pairs(leveled, ["user_id"], ["ts", *LINE_KEY], "level", F.floor(F.col("ts") / chunk_ms))
-    changes = pairs.groupBy("user_id").agg(
-        F.count(F.when(F.col("prev") != F.col("level"), 1)).alias("level_changes"))
-    out = totals.join(changes, "user_id", "left")
-    return out.select("user_id", "plays", F.coalesce("level_changes", F.lit(0)).cast("bigint").alias("level_changes"),
-                      "first_paid_at", "last_level")
+    hour = Window.partitionBy("user_id", "_chunk").orderBy("ts", *LINE_KEY).rowsBetween(Window.unboundedPreceding, -1)
+    leveled = F.when(F.col("level").isNotNull(), order)
+    chunks = (plays.withColumn("_chunk", F.floor(F.col("ts") / chunk_ms))
+              .withColumn("_prev", F.last("level", ignorenulls=True).over(hour))
+              .groupBy("user_id", "_chunk").agg(
+                  F.count(F.lit(1)).alias("plays"), F.count_if(F.col("_prev") != F.col("level")).alias("inside"),
+                  F.min(F.when(F.col("level") == "paid", F.col("ts"))).alias("paid"),
+                  F.min_by("level", leveled).alias("first"), F.max_by("level", leveled).alias("last"),
+                  F.max_by("level", order).alias("final")))
+    earlier = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    borders = chunks.withColumn("_before", F.last("last", ignorenulls=True).over(earlier))
+    return borders.groupBy("user_id").agg(
+        F.sum("plays").alias("plays"),
+        (F.sum("inside") + F.count_if(F.col("_before") != F.col("first"))).alias("level_changes"),
+        epoch_ms_to_timestamp(F.min("paid")).alias("first_paid_at"), F.max_by("final", "_chunk").alias("last_level"))
 
 
 def user_level_history(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
@@ -255,9 +260,9 @@ def artist_location_monthly_plays(fact: DataFrame, artists: DataFrame) -> DataFr
 
     The empty location is its own group; the artist dimension has one row per artist, so
     the join keeps one row per play. Counts are partial aggregates, so a location holding
-    most plays costs one partial row per task.
+    most plays costs one partial row per task; the plays of a very popular artist are split.
     """
-    places = artists.select("artist_id", F.col("location").alias("artist_location"))
+    places = dealt_out(artists.select("artist_id", F.col("location").alias("artist_location")))
     located = fact.where(F.col("artist_id").isNotNull()).join(places, "artist_id")
     return located.groupBy("artist_location", F.date_trunc("month", "start_time").alias("month_start")).agg(
         F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
@@ -449,7 +454,7 @@ def q_artist_colisten_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def q_sample_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """A handful of raw event-log rows, all columns unchanged."""
-    return _events(spark, root).limit(n)
+    return preview(_events(spark, root), n)
 
 
 # DuckDB statements that state the same results over the raw tables.

@@ -8,7 +8,7 @@ empty token) cost one partial row per task.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,12 +110,11 @@ def post_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """Current row per post id, upserted into a posts table of ``forum`` kept for this input root.
+    """Current row per post id, upserted into a posts table of ``forum`` made for this run.
 
-    Rerunning over the same input merges into the same table and changes nothing; another
-    input root gets its own table.
+    Posts that have left the input since an earlier run are therefore not in the result.
     """
-    table = "posts_" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    table = f"posts_{uuid.uuid4().hex[:12]}"
     return merge_latest(latest_versions(_posts(spark, root)), DATABASE, table, ["post_id"],
                         ["score", "listing_file", "num_comments"])
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.operators.relational import dealt_out
+
 #: White space as Java's ``\s`` defines it: space, tab, newline, vertical tab, form feed, return.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 
@@ -74,7 +76,8 @@ def rule_tag(token: Column) -> Column:
 
 
 def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add ``tag`` to ``(post_id, position, token)`` rows."""
+    """Add ``tag`` to ``(post_id, position, token)`` rows; a very common token is split over several tasks."""
+    lexicon = dealt_out(lexicon)
     exact = lexicon.select(F.col("token").alias("_t"), F.col("tag").alias("_exact"))
     lowered = (lexicon.where(F.col("token") == F.lower("token"))
                .select(F.col("token").alias("_l"), F.col("tag").alias("_lower")))

@@ -1,9 +1,11 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from driftwood.plans import payments as P
 from driftwood.plans import posts as T
-from tests.oracle import assert_same_rows, duckdb_rows
+from tests.oracle import assert_same_rows
 
 ORACLES = [
     (P.payments_monthly_revenue, P.MONTHLY_REVENUE_SQL, True),
@@ -67,6 +69,8 @@ def test_capitalised_function_word_is_not_a_proper_noun(spark):
     assert got == [("q", 0, "DT"), ("q", 1, "NNP")]
 
 
-def test_payments_sql_counts_duplicates_once(sf001):
-    n = duckdb_rows(sf001, "SELECT COUNT(*) - COUNT(DISTINCT payment_id) FROM payments")[1][0][0]
-    assert n >= 0
+def test_proper_noun_counts_are_the_commonest_tagged_words(spark, sf001):
+    tagged = T.post_title_pos_tags(spark, sf001).where("tag in ('NNP', 'NNPS')").collect()
+    counts = Counter(r.token for r in tagged)
+    want = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:20]
+    assert [(r.word, r["count"]) for r in T.q_proper_noun_counts(spark, sf001).collect()] == want
