@@ -52,5 +52,5 @@ def month_of(c: Column | str) -> Column:
 
 
 def date_in_name(c: Column | str) -> Column:
-    """The ``YYYY-MM-DD`` date written in a file name."""
+    """The ``YYYY-MM-DD`` date written in a file name; null when there is none."""
     return F.regexp_extract(as_col(c), r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
