@@ -9,7 +9,8 @@ with the term next to the entity, then the term discloses
 
 of the entity's information, 1 when it never occurs elsewhere. Terms that disclose at least
 ``threshold``, seen with the entity in ``support`` different texts or more, are treated as
-personal data at those places. All counts are taken over all documents.
+personal data wherever they stand, in documents without the entity too. All counts are taken
+over all documents.
 
 Everything is built-in column expressions. Positions count characters (code points) from 0,
 ends exclusive.
@@ -17,6 +18,8 @@ ends exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +47,8 @@ MAX_BROADCAST_TERMS = 500_000
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
-def match_spans(text: Column, pattern: str, kind: str) -> Column:
-    """All matches of a pattern in a text, as an array of kind, start, end and value."""
+def match_spans(text: Column, pattern: str, kind: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """The matches of a pattern in a text, or the ``wanted`` ones, as an array of kind, start, end and value."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
 
@@ -53,8 +56,10 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
         low = done["at"] + F.char_length(pair["gap"])
         high = low + F.char_length(pair["hit"])
         span = F.struct(F.lit(kind).alias("kind"), low.alias("start"), high.alias("end"), pair["hit"].alias("value"))
-        return F.when(pair["hit"].isNull(), done).otherwise(
-            F.struct(high.alias("at"), F.concat(done["found"], F.array(span)).alias("found")))
+        found = F.concat(done["found"], F.array(span))
+        if wanted:
+            found = F.when(wanted(pair["hit"]), found).otherwise(done["found"])
+        return F.when(pair["hit"].isNull(), done).otherwise(F.struct(high.alias("at"), found.alias("found")))
 
     return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda done: done["found"])).otherwise(
         F.array().cast(_SPANS))
@@ -125,8 +130,13 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     return found.select("*", text_key(text).alias("_key"), near.alias("_near"))
 
 
+def _words(text: Column) -> Column:
+    """The different terms of a text, in lower case."""
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0))), F.lower))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
-    """``(_key, _terms)``: the spans of revealing terms in each text that has any.
+    """``(_key, _revealing)``: the revealing terms of each text that has any, wherever they stand in it.
 
     ``found`` is a stored result of :func:`find_identifiers` over ``docs``.
     """
@@ -157,15 +167,33 @@ def revealing_terms(docs: DataFrame, found: DataFrame, threshold: float = THRESH
     terms = possible.select("term").distinct()
     n_terms = terms.count()
     if not n_terms:
-        return found.limit(0).select("_key", F.array().cast(_SPANS).alias("_terms"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
-    frequency = (words.join(F.broadcast(terms) if n_terms <= MAX_BROADCAST_TERMS else terms, "term")
+        return found.limit(0).select("_key", F.array().cast("array<string>").alias("_revealing"))
+
+    def among(words: DataFrame, wanted: DataFrame) -> DataFrame:
+        return words.join(F.broadcast(wanted) if n_terms <= MAX_BROADCAST_TERMS else wanted, "term")
+
+    frequency = (among(docs.select(F.explode(_words(F.col("text"))).alias("term")), terms)
                  .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    revealing = telling(possible.join(frequency, "term")).select("entity", "term")
-    places = near.dropDuplicates(["_key"]).select("_key", F.explode("_near").alias("at")).select("_key", "at.*")
-    span = F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value"))
-    return (places.join(revealing, ["entity", "term"]).groupBy("_key")
-            .agg(F.array_sort(F.collect_set(span)).alias("_terms")))
+    revealing = cut_lineage(telling(possible.join(frequency, "term")).select("term").distinct())
+    said = docs.select(text_key(F.coalesce("text", F.lit(""))).alias("_key"), F.explode(_words(F.col("text"))).alias("term"))
+    return among(said, revealing).groupBy("_key").agg(F.collect_set("term").alias("_revealing"))
+
+
+def _places(text: Column, terms: Column, entities: Column) -> Column:
+    """Spans of every occurrence of the given terms in a text; parts of entities are left out."""
+    spans = match_spans(text, _TERM, "term", lambda word: F.array_contains(terms, F.lower(word)))
+    return F.filter(spans, lambda t: ~F.exists(entities, lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
+
+
+def mark_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
+    """``docs`` with ``_entities`` and ``_terms``, the spans of identifiers and of revealing terms."""
+    found = cut_lineage(find_identifiers(docs.select("text")).drop("text"))
+    terms = revealing_terms(docs, found, threshold, support)
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.withColumn("_key", text_key(F.coalesce("text", F.lit("")))).join(terms, "_key", "left")
+    marked = keyed.withColumn("_entities", F.concat(*[identifiers(text, kind) for kind in PATTERNS]))
+    places = F.when(F.col("_revealing").isNotNull(), _places(text, F.col("_revealing"), F.col("_entities")))
+    return marked.withColumn("_terms", F.coalesce(places, F.array().cast(_SPANS))).drop("_key", "_revealing")
 
 
 def remove_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
@@ -173,10 +201,8 @@ def remove_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support:
 
     Other columns, null texts and texts without findings stay as they are.
     """
-    found = cut_lineage(find_identifiers(docs.select("text")).drop("text"))
-    terms = revealing_terms(docs, found, threshold, support)
     text = F.coalesce("text", F.lit(""))
-    spans = F.array_sort(F.transform(F.concat("_entities", F.coalesce("_terms", F.array().cast(_SPANS))),
+    spans = F.array_sort(F.transform(F.concat("_entities", "_terms"),
                                      lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def cut(done: Column, s: Column) -> Column:
@@ -188,8 +214,7 @@ def remove_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support:
 
     cleaned = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("kept")), cut,
                           lambda done: F.concat(done["kept"], F.substring(text, done["at"] + 1, F.char_length(text))))
-    keyed = docs.withColumn("_key", text_key(text)).join(terms, "_key", "left")
-    marked = keyed.withColumn("_entities", F.concat(*[identifiers(text, kind) for kind in PATTERNS])).withColumn("_spans", spans)
+    marked = mark_personal_data(docs, threshold, support).withColumn("_spans", spans)
     return marked.withColumn("text", F.when(F.size("_spans") > 0, cleaned).otherwise(F.col("text"))).select(*docs.columns)
 
 
@@ -200,8 +225,6 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     revealing terms, each as ``kind:start:end``, joined by commas.
     """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    found = cut_lineage(find_identifiers(docs).drop("text"))
-    terms = revealing_terms(docs, found)
 
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -209,7 +232,6 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     def number(kind: str) -> Column:
         return F.size(F.filter("_entities", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    every = F.concat("_entities", F.coalesce("_terms", F.array().cast(_SPANS)))
-    return found.join(terms, "_key", "left").select(
+    return mark_personal_data(docs).select(
         "doc_id", *[number(kind) for kind in PATTERNS],
-        F.sha2(written(F.col("_entities")), 256).alias("base_sha256"), written(every).alias("spans"))
+        F.sha2(written(F.col("_entities")), 256).alias("base_sha256"), written(F.concat("_entities", "_terms")).alias("spans"))

@@ -44,3 +44,15 @@ def test_only_revealing_terms_are_masked(spark):
     assert all(clean[i] == text for i, text, _ in rows if i >= 10)
     assert personal_data.remove_personal_data(docs).columns == docs.columns
     assert personal_data.remove_personal_data(docs.limit(0)).count() == 0
+
+
+def test_revealing_terms_are_masked_wherever_they_stand(spark):
+    far = "and then a great many other things were said by everyone there " * 3
+    rows = [(k, f"Item {'abcd'[k] * 5} from Zanzibar zed@mail.test {far} ZANZIBAR again.") for k in range(4)]
+    rows += [(9, "Here Zanzibar stands alone, Zanzibars does not.")]
+    rows += [(10 + k, f"From item to item, {far} again {'long' * k}") for k in range(2000)]
+    clean = {r.doc_id: r.text for r in personal_data.remove_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[9] == "Here [term] stands alone, Zanzibars does not."
+    assert clean[0] == f"Item aaaaa from [term] [email] {far} [term] again."
+    assert all(clean[i] == text for i, text in rows if i >= 10)
