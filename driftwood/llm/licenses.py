@@ -1,19 +1,21 @@
 """Find licence notices by conditional compression.
 
-A block of text that quotes a licence compresses much better when the licence's wording is
-given to the compressor as a dictionary. Candidate blocks are lines that speak of licences,
-with the neighbouring lines that use mostly licence vocabulary. Each block is compressed
-alone and with every template; templates are ranked by what they save, and the best ones
-are confirmed by comparing the wording itself, down to version numbers.
+Text that quotes a licence compresses much better when the licence's wording is given to the
+compressor as a dictionary. Around each word that speaks of licences, a window is cut for
+every wording, long enough to hold it on either side; lines play no part. A wording that
+saves enough of its own compressed size there is aligned with the window's words and
+confirmed down to version numbers. Each confirmed notice has a span of its own.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from difflib import SequenceMatcher
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -45,86 +47,97 @@ This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 Intern
 This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.""",
 }
 
-#: Least share of a block's compressed size that a template must save to be compared word by word.
+#: Least share of a wording's own compressed size that it must save to be compared word by word.
 MIN_SAVING = 0.2
-#: Least share of a wording's words that must stand in the block in the same order.
+#: Least share of a wording's words that must stand in the notice in the same order.
 MIN_WORDING = 0.85
-#: Templates compared word by word for each block.
-TOP = 4
 
 _TRIGGER = re.compile(rb"(?i)licen[cs]e|copyright|permission is hereby|redistribution|public domain|spdx")
-_WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
+_WORD = re.compile(rb"[a-z]+|[0-9]+(?:\.[0-9]+)*")
+_MARKS = re.compile(rb"[^\sA-Za-z0-9\x80-\xff(\[{<]*")
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+class Wording:
+    """One wording of a licence, with a compressor that knows it."""
+
+    def __init__(self, name: str, text: str):
+        raw = text.encode()
+        self.name, self.words = name, [w.decode() for w in _WORD.findall(raw.lower())]
+        self.reach = len(self.words) + len(self.words) // 4 + 1
+        self.given = zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+            raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        self.places = {w: np.array([v == w for v in self.words]) for w in set(self.words)}
+        self.none = np.zeros(len(self.words), bool)
+
+    def align(self, words: list[str], at: int) -> tuple[int, int]:
+        """First and last word of the part around word ``at`` that follows the wording best.
+
+        A word in order counts 1, a foreign word between them -1. Scores carry the start of
+        their part in the lower digits.
+        """
+        one = len(words) + 1
+        score, best = np.full(len(self.words) + 1, -one), (-one, at, at)
+        for k, word in enumerate(words):
+            longer = np.where(self.places.get(word, self.none), np.maximum(score[:-1], k) + one, -one)
+            score = np.maximum.accumulate(np.maximum(np.concatenate([[-one], longer]), score - one))
+            value, start = divmod(int(score[-1]), one)
+            if k >= at >= start and value > best[0]:
+                best = value, start, k
+        return best[1:]
 
 
 class Notices:
-    """Compressors and wordings of a set of templates."""
+    """The wordings of a set of templates."""
 
     def __init__(self, templates: Mapping[str, str]):
         self.plain = zstandard.ZstdCompressor(level=9, write_content_size=False)
-        self.given = {name: zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in templates.items()}
-        self.wordings = {name: [_words(line) for line in text.split("\n")] for name, text in templates.items()}
-        self.vocabulary = {w for lines in self.wordings.values() for line in lines for w in line}
-
-    def blocks(self, raw: bytes) -> Iterator[tuple[int, int]]:
-        """Byte spans of the lines around each trigger; overlapping ones are given once."""
-        done = 0
-        for hit in _TRIGGER.finditer(raw):
-            if hit.start() < done:
-                continue
-            low, high = max(raw.rfind(b"\n", done, hit.start()) + 1, done), _line_end(raw, hit.start())
-            while low > done:
-                before = max(raw.rfind(b"\n", done, low - 1) + 1, done)
-                if not self._legal(raw[before:low - 1]):
-                    break
-                low = before
-            while high < len(raw):
-                after = _line_end(raw, high + 1)
-                if not self._legal(raw[high + 1:after]):
-                    break
-                high = after
-            yield low, high
-            done = high + 1
-
-    def _legal(self, line: bytes) -> bool:
-        words = _words(line.decode("utf-8", "replace"))
-        return len(words) > 2 and sum(w in self.vocabulary for w in words) > 0.8 * len(words)
-
-    def identify(self, raw: bytes) -> tuple[str, float, float, list[str]] | None:
-        """``(licence, saving, wording, differences)`` of a block, or None if no wording is confirmed.
-
-        A wording must agree in all its numbers; among confirmed ones the closest wins, then
-        the one that saves most.
+        self.wordings = [Wording(name, line) for name, text in templates.items() for line in text.split("\n")]
+        self.own = [len(self.plain.compress(line.encode())) for text in templates.values() for line in text.split("\n")]
+
+    def find(self, raw: bytes) -> list[tuple[int, int, str, float, float, list[str]]]:
+        """``(start, end, licence, saving, wording, differences)`` of every notice in a text.
+
+        A wording must agree in all its numbers. Where confirmed wordings overlap, the one
+        with most words in agreement wins, then the one that saves most.
         """
-        alone = len(self.plain.compress(raw))
-        saving = {name: 1 - len(c.compress(raw)) / alone for name, c in self.given.items()}
-        words, best = _words(raw.decode("utf-8", "replace")), None
-        for name in sorted(saving, key=lambda n: (-saving[n], n))[:TOP]:
-            if saving[name] < MIN_SAVING:
-                break
-            for wording in self.wordings[name]:
-                matcher = SequenceMatcher(None, wording, words, autojunk=False)
-                parts = [m for m in matcher.get_matching_blocks() if m.size]
-                if not parts:
+        hits = list(_WORD.finditer(raw.lower()))
+        words, starts = [h[0].decode() for h in hits], [h.start() for h in hits]
+        found = {}
+        for trigger in _TRIGGER.finditer(raw):
+            at = bisect_right(starts, trigger.start()) - 1
+            for k, (wording, own) in enumerate(zip(self.wordings, self.own)):
+                low, high = max(0, at - wording.reach), min(len(words), at + wording.reach + 1)
+                near = set(words[low:high])
+                if sum(w in near for w in wording.words) < MIN_WORDING * len(wording.words):
                     continue
-                share = sum(m.size for m in parts) / len(wording)
-                inside = words[parts[0].b:parts[-1].b + parts[-1].size]
-                lost = [w for tag, a, b, _, _ in matcher.get_opcodes() if tag in ("delete", "replace") for w in wording[a:b]]
-                extra = max(0, len(inside) - sum(m.size for m in parts))
-                closeness = share - extra / len(wording)
-                if closeness >= MIN_WORDING and not any(w[0].isdigit() for w in lost):
-                    found = (closeness, saving[name], name, lost)
-                    best = max(best or found, found, key=lambda f: f[:3])
-        return best and (best[2], best[1], best[0], best[3])
-
+                if self._saved(wording, raw[starts[low]:hits[high - 1].end()])[0] < MIN_SAVING * own:
+                    continue
+                first, last = (low + x for x in wording.align(words[low:high], at - low))
+                if (k, first, last) not in found:
+                    found[k, first, last] = self._confirm(wording, words[first:last + 1], raw[starts[first]:hits[last].end()])
+        taken, notices = [], []
+        for (k, first, last), answer in sorted((x for x in found.items() if x[1]), key=lambda x: (-x[1][0], -x[1][1], x[0])):
+            if all(last < a or b < first for a, b in taken):
+                taken.append((first, last))
+                end = _MARKS.match(raw, hits[last].end()).end()
+                notices.append((starts[first], end, self.wordings[k].name, *answer[1:]))
+        return sorted(notices)
+
+    def _saved(self, wording: Wording, raw: bytes) -> tuple[int, float]:
+        """Bytes that a wording saves in compressing a text, and their share."""
+        alone = len(self.plain.compress(raw))
+        saved = alone - len(wording.given.compress(raw))
+        return saved, saved / alone
 
-def _line_end(raw: bytes, at: int) -> int:
-    end = raw.find(b"\n", at)
-    return len(raw) if end < 0 else end
+    def _confirm(self, wording: Wording, words: list[str], raw: bytes) -> tuple[int, float, float, list[str]] | None:
+        """``(agreement, saving, wording, differences)``, or None if the words do not follow the wording."""
+        matcher = SequenceMatcher(None, wording.words, words, autojunk=False)
+        same = sum(m.size for m in matcher.get_matching_blocks())
+        lost = [w for tag, a, b, _, _ in matcher.get_opcodes() if tag in ("delete", "replace") for w in wording.words[a:b]]
+        closeness = (2 * same - len(words)) / len(wording.words)
+        if closeness < MIN_WORDING or any(w[0].isdigit() for w in lost):
+            return None
+        return 2 * same - len(words) - len(lost), self._saved(wording, raw)[1], closeness, lost
 
 
 @cache
@@ -136,7 +149,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) ->
     """Every licence notice in ``docs(doc_id, text)``; documents without one have no row.
 
     Returns ``doc_id``, ``license``, ``start`` and ``end`` (bytes of the UTF-8 text),
-    ``saving`` (share of the compressed size that the template saves), ``wording`` (how
+    ``saving`` (share of the notice's compressed size that the template saves), ``wording`` (how
     closely the words agree, 1 for exactly) and ``missing`` (words of the template that the
     notice lacks). Null and empty texts have no notices.
     """
@@ -148,9 +161,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) ->
             raw, rows = block.data.tobytes(), []
             for k, (a, b) in enumerate(zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist())):
                 if _TRIGGER.search(raw, a, b):
-                    text = raw[a:b]
-                    rows += [(k, low, high, *answer) for low, high in notices.blocks(text)
-                             if (answer := notices.identify(text[low:high]))]
+                    rows += [(k, *notice) for notice in notices.find(raw[a:b])]
             at, low, high, name, saving, wording, missing = zip(*rows) if rows else [()] * 7
             yield pa.record_batch([
                 block.rows.column(0).take(pa.array(at, pa.int64())), pa.array(name, pa.string()), pa.array(low, pa.int64()),

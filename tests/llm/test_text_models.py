@@ -107,3 +107,13 @@ def test_licences_are_told_apart_by_wording(spark):
         (5, None), (6, ""), (7, "This work is licensed under the GNU General Public License, version 2.")], "doc_id long, text string")
     found = {r.doc_id: (r.license, r.start, r.end) for r in licenses.find_licenses(docs).collect()}
     assert found == {1: ("Apache-2.0", 12, 59), 2: ("CC-BY-NC-4.0", 0, 28), 3: ("GPL-3.0", 0, 70), 7: ("GPL-2.0", 0, 70)}
+
+
+def test_licence_notices_inside_long_lines():
+    notices = licenses.Notices(licenses.TEMPLATES)
+    for name, text in licenses.TEMPLATES.items():
+        for wording in text.split("\n"):
+            for size in (0, 3, 100, 3000):
+                before, after = prose(random.Random(size), lines=size).replace("\n", " "), " and with that which have."
+                found = notices.find(f"{before} {wording}{after}".encode())
+                assert [(n[0], n[2], n[4]) for n in found] == [(len(before) + 1, name, 1)], (wording, size)
