@@ -117,3 +117,11 @@ def test_licence_notices_inside_long_lines():
                 before, after = prose(random.Random(size), lines=size).replace("\n", " "), " and with that which have."
                 found = notices.find(f"{before} {wording}{after}".encode())
                 assert [(n[0], n[2], n[4]) for n in found] == [(len(before) + 1, name, 1)], (wording, size)
+
+
+def test_every_one_of_neighbouring_licence_notices_is_found(spark):
+    text = "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.\nLicensed under CC BY 4.0. Licensed under CC BY 4.0."
+    found = licenses.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.license, text[r.start:r.end]) for r in found] == [
+        ("MIT", "Released under the MIT License."), ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+        ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-4.0", "Licensed under CC BY 4.0.")]
