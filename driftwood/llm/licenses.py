@@ -2,9 +2,10 @@
 
 Text that quotes a licence compresses much better when the licence's wording is given to the
 compressor as a dictionary. Around each word that speaks of licences, a window is cut for
-every wording, long enough to hold it on either side; lines play no part. A wording that
-saves enough of its own compressed size there is aligned with the window's words and
-confirmed down to version numbers. Each confirmed notice has a span of its own.
+every wording, long enough to hold it on either side; lines play no part. The part of the
+window that follows the wording best is compressed alone and with the wording. If that saves
+enough, the words are compared, down to version numbers. Each confirmed notice has a span of
+its own.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 Intern
 This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.""",
 }
 
-#: Least share of a wording's own compressed size that it must save to be compared word by word.
+#: Least share of a part's compressed size that a wording must save to be compared word by word.
 MIN_SAVING = 0.2
 #: Least share of a wording's words that must stand in the notice in the same order.
 MIN_WORDING = 0.85
@@ -92,7 +93,6 @@ class Notices:
     def __init__(self, templates: Mapping[str, str]):
         self.plain = zstandard.ZstdCompressor(level=9, write_content_size=False)
         self.wordings = [Wording(name, line) for name, text in templates.items() for line in text.split("\n")]
-        self.own = [len(self.plain.compress(line.encode())) for text in templates.values() for line in text.split("\n")]
 
     def find(self, raw: bytes) -> list[tuple[int, int, str, float, float, list[str]]]:
         """``(start, end, licence, saving, wording, differences)`` of every notice in a text.
@@ -105,13 +105,11 @@ class Notices:
         found = {}
         for trigger in _TRIGGER.finditer(raw):
             at = bisect_right(starts, trigger.start()) - 1
-            for k, (wording, own) in enumerate(zip(self.wordings, self.own)):
+            for k, wording in enumerate(self.wordings):
                 low, high = max(0, at - wording.reach), min(len(words), at + wording.reach + 1)
                 near = set(words[low:high])
                 if sum(w in near for w in wording.words) < MIN_WORDING * len(wording.words):
                     continue
-                if self._saved(wording, raw[starts[low]:hits[high - 1].end()])[0] < MIN_SAVING * own:
-                    continue
                 first, last = (low + x for x in wording.align(words[low:high], at - low))
                 if (k, first, last) not in found:
                     found[k, first, last] = self._confirm(wording, words[first:last + 1], raw[starts[first]:hits[last].end()])
@@ -123,21 +121,18 @@ class Notices:
                 notices.append((starts[first], end, self.wordings[k].name, *answer[1:]))
         return sorted(notices)
 
-    def _saved(self, wording: Wording, raw: bytes) -> tuple[int, float]:
-        """Bytes that a wording saves in compressing a text, and their share."""
-        alone = len(self.plain.compress(raw))
-        saved = alone - len(wording.given.compress(raw))
-        return saved, saved / alone
-
     def _confirm(self, wording: Wording, words: list[str], raw: bytes) -> tuple[int, float, float, list[str]] | None:
         """``(agreement, saving, wording, differences)``, or None if the words do not follow the wording."""
+        saving = 1 - len(wording.given.compress(raw)) / len(self.plain.compress(raw))
+        if saving < MIN_SAVING:
+            return None
         matcher = SequenceMatcher(None, wording.words, words, autojunk=False)
         same = sum(m.size for m in matcher.get_matching_blocks())
         lost = [w for tag, a, b, _, _ in matcher.get_opcodes() if tag in ("delete", "replace") for w in wording.words[a:b]]
         closeness = (2 * same - len(words)) / len(wording.words)
         if closeness < MIN_WORDING or any(w[0].isdigit() for w in lost):
             return None
-        return 2 * same - len(words) - len(lost), self._saved(wording, raw)[1], closeness, lost
+        return 2 * same - len(words) - len(lost), saving, closeness, lost
 
 
 @cache
