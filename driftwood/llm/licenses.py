@@ -24,6 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwood.llm.textblocks import text_blocks
 from driftwood.session import read_table
 
+#: What the BSD licences share; the words after it tell them apart.
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+        "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+
 #: Usual notices by SPDX identifier; alternative wordings stand on lines of their own.
 TEMPLATES = {
     "Apache-2.0": """Licensed under the Apache License, Version 2.0.
@@ -31,13 +37,31 @@ Licensed under the Apache License, Version 2.0 (the "License"); you may not use
     "MIT": """Released under the MIT License.
 Licensed under the MIT License.
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction""",
-    "BSD-3-Clause": """Licensed under the BSD 3-Clause License.
-Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met""",
+    "BSD-2-Clause": f"""Licensed under the BSD 2-Clause License.
+{_BSD} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO""",
+    "BSD-3-Clause": f"""Licensed under the BSD 3-Clause License.
+{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.""",
+    "ISC": """Licensed under the ISC License.
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "EPL-1.0": """Licensed under the Eclipse Public License, version 1.0.
+This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0""",
+    "EPL-2.0": """Licensed under the Eclipse Public License, version 2.0.
+This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0""",
+    "AGPL-3.0": """This work is licensed under the GNU Affero General Public License, version 3.
+Licensed under the GNU Affero General Public License, version 3.
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "LGPL-2.1": """This library is licensed under the GNU Lesser General Public License, version 2.1.
+Licensed under the GNU Lesser General Public License, version 2.1.
+This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.""",
     "GPL-2.0": """This work is licensed under the GNU General Public License, version 2.
+Licensed under the GNU General Public License, version 2.
 This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.""",
     "GPL-3.0": """This work is licensed under the GNU General Public License, version 3.
+Licensed under the GNU General Public License, version 3.
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
+    "LGPL-3.0": """This library is licensed under the GNU Lesser General Public License, version 3.
+Licensed under the GNU Lesser General Public License, version 3.""",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "CC0-1.0": "Released into the public domain under CC0 1.0.",
     "CC-BY-4.0": """Licensed under CC BY 4.0.
@@ -53,7 +77,10 @@ MIN_SAVING = 0.2
 #: Least share of a wording's words that must stand in the notice in the same order.
 MIN_WORDING = 0.85
 
-_TRIGGER = re.compile(rb"(?i)licen[cs]e|copyright|permission is hereby|redistribution|public domain|spdx")
+#: Words that make another licence of one; a notice has them exactly where its wording does.
+_NAMES = frozenset("affero apache bsd eclipse isc lesser mit mozilla nc nd noncommercial noderivatives sa sharealike".split())
+
+_TRIGGER = re.compile(rb"(?i)licen[cs]e|copyright|permission is hereby|permission to use|redistribution|public domain|spdx")
 _WORD = re.compile(rb"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 _MARKS = re.compile(rb"[^\sA-Za-z0-9\x80-\xff(\[{<]*")
 
@@ -97,7 +124,7 @@ class Notices:
     def find(self, raw: bytes) -> list[tuple[int, int, str, float, float, list[str]]]:
         """``(start, end, licence, saving, wording, differences)`` of every notice in a text.
 
-        A wording must agree in all its numbers. Where confirmed wordings overlap, the one
+        A wording must agree in all its numbers and in the names of licences. Where confirmed wordings overlap, the one
         with most words in agreement wins, then the one that saves most.
         """
         hits = list(_WORD.finditer(raw.lower()))
@@ -129,8 +156,9 @@ class Notices:
         matcher = SequenceMatcher(None, wording.words, words, autojunk=False)
         same = sum(m.size for m in matcher.get_matching_blocks())
         lost = [w for tag, a, b, _, _ in matcher.get_opcodes() if tag in ("delete", "replace") for w in wording.words[a:b]]
+        foreign = {w for tag, _, _, a, b in matcher.get_opcodes() if tag in ("insert", "replace") for w in words[a:b]}
         closeness = (2 * same - len(words)) / len(wording.words)
-        if closeness < MIN_WORDING or any(w[0].isdigit() for w in lost):
+        if closeness < MIN_WORDING or any(w[0].isdigit() for w in lost) or _NAMES & foreign.union(lost):
             return None
         return 2 * same - len(words) - len(lost), saving, closeness, lost
 

@@ -125,3 +125,26 @@ def test_every_one_of_neighbouring_licence_notices_is_found(spark):
     assert [(r.license, text[r.start:r.end]) for r in found] == [
         ("MIT", "Released under the MIT License."), ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
         ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-4.0", "Licensed under CC BY 4.0.")]
+
+
+def test_licences_that_share_their_wording_are_told_apart():
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    third = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    end = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE"""
+    gnu = "This {} is licensed under the GNU {}General Public License, version {}."
+    texts = {bsd + end: "BSD-2-Clause", bsd + third + end: "BSD-3-Clause", gnu.format("library", "", 3): "GPL-3.0",
+             gnu.format("work", "Affero ", 3): "AGPL-3.0", gnu.format("work", "Lesser ", 2.1): "LGPL-2.1",
+             "This is free and unencumbered software released into the public domain.": "Unlicense"}
+    notices = licenses.Notices(licenses.TEMPLATES)
+    assert {text: [n[2] for n in notices.find(text.encode())] for text in texts} == {text: [name] for text, name in texts.items()}
