@@ -4,8 +4,8 @@ Linear support vector machines work on the frequencies of hashed letter trigrams
 machine per family decides between families; within a family, one-versus-rest machines
 separate its closely related languages, trained on that family's texts alone.
 
-The machines are fitted on a bounded sample, about ``sample_per_language`` texts of each of
-the ``max_languages`` commonest languages.
+The machines are fitted on a bounded sample of every language: about ``sample_per_language``
+texts of each, fewer where that would exceed ``max_sample`` in all, but at least one.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from driftwood.llm.textblocks import Block, in_training, text_blocks
 from driftwood.session import read_table
 
 SAMPLE_PER_LANGUAGE = 400
-MAX_LANGUAGES = 100
+MAX_SAMPLE = 40_000
 UNDETERMINED = "und"
 
 #: Language families by ISO 639-1 code; a language not listed forms a family of its own.
@@ -128,12 +128,15 @@ class LanguageTree:
 
 
 def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
-                  max_languages: int = MAX_LANGUAGES) -> LanguageTree:
+                  max_sample: int = MAX_SAMPLE) -> LanguageTree:
     """Fit the machines on the training part of ``docs(doc_id, text, lang)`` where ``lang`` is known."""
     known = docs.where(in_training() & F.col("lang").isNotNull())
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    rate = F.broadcast(counts.select("lang", (F.lit(float(sample_per_language)) / F.col("count")).alias("_rate")))
-    drawn = known.join(rate, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("_rate") * (1 << 20))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).collect()
+    each = min(sample_per_language, max_sample / max(len(counts), 1))
+    below = docs.sparkSession.createDataFrame([(r.lang, max(each / r.n * (1 << 20), r.first + 1.0)) for r in counts],
+                                              "lang string, _below double")
+    drawn = known.join(F.broadcast(below), "lang").where(place < F.col("_below"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):

@@ -148,3 +148,10 @@ AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE"""
              "This is free and unencumbered software released into the public domain.": "Unlicense"}
     notices = licenses.Notices(licenses.TEMPLATES)
     assert {text: [n[2] for n in notices.find(text.encode())] for text in texts} == {text: [name] for text, name in texts.items()}
+
+
+def test_no_language_is_left_out_of_the_sample(spark):
+    rows = [(i, f"{chr(0x4E00 + i % 130) * 20} text", f"x{i % 130:03}") for i in range(130 * 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert len(language.fit_languages(docs).languages) == 130
+    assert len(language.fit_languages(docs, max_sample=130).languages) == 130
