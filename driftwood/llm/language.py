@@ -1,8 +1,8 @@
 """Language identification in two steps: the family first, then the language within it.
 
 Linear support vector machines work on the frequencies of hashed letter trigrams. One
-machine per family decides between families; within a family, one-versus-rest machines
-separate its closely related languages, trained on that family's texts alone.
+machine per family decides between families. Within a family, one machine for each pair of its
+closely related languages is trained on the texts of these two alone; their margins are added up.
 
 The machines are fitted on a bounded sample of every language: about ``sample_per_language``
 texts of each, fewer where that would exceed ``max_sample`` in all, but at least one.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Iterator, Mapping
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -97,34 +98,45 @@ class LanguageTree:
         if not self.languages:
             return self
         truth = np.array([self.languages.index(x) for x in languages])
-        family = self.member[truth]
-        by_family = np.where(family[:, None] == np.arange(len(names)), 1.0, -1.0)
-        by_language = np.where(truth[:, None] == np.arange(len(self.languages)), 1.0, -1.0)
-        by_language[family[:, None] != self.member] = 0
-        self.weights, self.biases = fit_machines(frequencies * np.float32(self.SCALE),
-                                                 np.concatenate([by_family, by_language], axis=1).astype(np.float32))
+        x = frequencies * np.float32(self.SCALE)
+        side = np.where(self.member[truth][:, None] == np.arange(len(names)), 1, -1).astype(np.float32)
+        self.families = fit_machines(x, side)
+        self.pairs = {}
+        for a, b in combinations(range(len(self.languages)), 2):
+            if self.member[a] == self.member[b]:
+                rows = (truth == a) | (truth == b)
+                self.pairs[a, b] = fit_machines(x[rows], np.where(truth[rows] == a, 1, -1).astype(np.float32)[:, None])
         return self
 
+    def _margins(self, buckets: np.ndarray, sizes: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+        """One machine's margin for each text, given the buckets of all texts and their numbers."""
+        column = weights.astype(np.float64)
+        column[0] = 0
+        total = np.concatenate([[0.0], np.cumsum(column[buckets])])
+        ends = np.cumsum(sizes)
+        return self.SCALE * (total[ends] - total[ends - sizes]) / np.maximum(sizes - 2, 1) + bias
+
     def predict(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Index of each text's language, and the chance given to it."""
-        buckets, offsets = trigram_buckets(block), block.offsets
-        size = np.maximum(np.diff(offsets) - 2, 1)
-        margins = np.empty((len(size), len(self.biases)))
-        total = np.zeros(len(buckets) + 1)
-        for k, bias in enumerate(self.biases):
-            column = self.weights[:, k].astype(np.float64)
-            column[0] = 0
-            np.cumsum(column[buckets], out=total[1:])
-            margins[:, k] = self.SCALE * (total[offsets[1:]] - total[offsets[:-1]]) / size + bias
-        n = len(self.biases) - len(self.languages)
-        family = margins[:, :n].argmax(axis=1)
-        inside = np.where(self.member == family[:, None], margins[:, n:], -np.inf)
+        buckets, sizes = trigram_buckets(block), np.diff(block.offsets)
+        weights, biases = self.families
+        margins = np.stack([self._margins(buckets, sizes, weights[:, k], bias) for k, bias in enumerate(biases)], axis=1)
+        family = margins.argmax(axis=1)
+        inside = np.where(self.member == family[:, None], 0.0, -np.inf)
+        for k in np.unique(family):
+            texts, rivals = family == k, max((self.member == k).sum() - 1, 1)
+            own = buckets[np.repeat(texts, sizes)]
+            for (a, b), (weights, biases) in self.pairs.items():
+                if self.member[a] == k:
+                    margin = self._margins(own, sizes[texts], weights[:, 0], biases[0]) / rivals
+                    inside[texts, a] += margin
+                    inside[texts, b] -= margin
         best = inside.argmax(axis=1)
 
         def chance(values: np.ndarray) -> np.ndarray:
             return 1 / np.exp(3 * (values - values.max(axis=1, keepdims=True))).sum(axis=1)
 
-        return best, chance(margins[:, :n]) * chance(inside)
+        return best, chance(margins) * chance(inside)
 
 
 def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,

@@ -155,3 +155,17 @@ def test_no_language_is_left_out_of_the_sample(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert len(language.fit_languages(docs).languages) == 130
     assert len(language.fit_languages(docs, max_sample=130).languages) == 130
+
+
+def test_each_pair_of_related_languages_has_its_own_machine():
+    rng = random.Random(8)
+    words = {"cs": "ale jsem který není", "pl": "ale jest który nie", "sk": "ale som ktorý nie", "sl": "ampak sem kateri ni"}
+    texts = [(" ".join(rng.choice(words[x].split()) for _ in range(9)), x) for x in sorted(words) * 60]
+    block = next(text_blocks(iter([pa.record_batch([pa.array([t for t, _ in texts])], ["text"])])))
+    buckets = language.trigram_buckets(block)
+    counts = np.stack([np.bincount(buckets[a:b], minlength=4096) / (b - a - 2) for a, b in zip(block.offsets, block.offsets[1:])])
+    counts[:, 0] = 0
+    tree = language.LanguageTree().fit(counts[:120].astype(np.float32), [x for _, x in texts[:120]])
+    assert len(tree.pairs) == 6
+    best, chance = tree.predict(block)
+    assert [tree.languages[k] for k in best[120:]] == [x for _, x in texts[120:]] and ((0 < chance) & (chance <= 1)).all()
