@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm.textblocks import Block, runs, span_hashes, text_blocks, window_hashes
+from driftwood.llm.textblocks import runs, span_hashes, text_blocks, window_hashes, words_of
 from driftwood.session import cut_lineage, read_table
 
 WINDOW_WORDS = 10
@@ -28,23 +28,11 @@ BLOCK_BYTES = 64 << 20
 #: Documents that consist of benchmark words to at least this share are dropped whole.
 DROP_FROM = 0.5
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-#: Words are made of ASCII letters and digits and of all characters beyond ASCII.
-_IN_WORD = np.zeros(256, bool)
-_IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 RUNS = "array<struct<first:long,last:long,start:long,end:long>>"
 
 
-def _words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased bytes, and the text and byte span of every word."""
-    data = _LOWER[block.data]
-    start, end = runs(_IN_WORD[data], block.offsets)
-    return data, np.searchsorted(block.offsets, start, "right") - 1, start, end
-
-
 class WindowSet:
     """Windows of benchmark texts by length: sorted hashes, with the words and the item of each."""
 
@@ -52,7 +40,7 @@ class WindowSet:
         self.ids = items.column(0).cast(pa.string()).to_pylist()
         found: dict[int, list[tuple]] = {}
         for block in text_blocks(iter([items.append_column("_row", pa.array(range(len(items))))]), max_bytes=1 << 40):
-            data, doc, start, end = _words(block)
+            data, doc, start, end = words_of(block)
             self.text = data.tobytes()
             hashes = span_hashes(data, start, end)
             count = np.bincount(doc, minlength=len(items))
@@ -103,7 +91,7 @@ def mark_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_W
         def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known: WindowSet = shared.value
             for block in text_blocks(batches):
-                data, doc, start, end = _words(block)
+                data, doc, start, end = words_of(block)
                 n = len(block.offsets) - 1
                 edge, items = np.zeros(len(doc) + 1, np.int64), {}
                 for i, words, item in known.hits(data, doc, start, end):

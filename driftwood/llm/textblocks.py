@@ -28,6 +28,12 @@ _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, *range(9, 14)]] = True
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+#: Words are made of ASCII letters and digits and of all characters beyond ASCII.
+_IN_WORD = np.zeros(256, bool)
+_IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
 
 class Block(NamedTuple):
     """Rows of a batch, their bytes and the n + 1 offsets of their texts in them."""
@@ -76,6 +82,13 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
+def words_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes with A-Z in lower case, and the text and byte span of every word."""
+    data = _LOWER[block.data]
+    start, end = runs(_IN_WORD[data], block.offsets)
+    return data, np.searchsorted(block.offsets, start, "right") - 1, start, end
+
+
 def lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(document, start, end)`` of every line; a text of k line feeds has k + 1 lines."""
     feeds = np.flatnonzero(block.data == 10)
