@@ -9,13 +9,19 @@ Layouts:
   filter on the sort key skip row groups and files;
 * replicated: a table property marks a small dimension for broadcast; the recorded size
   is checked against a limit before a reader broadcasts it.
+
+Every write that replaces rows goes to a new folder, and the catalog is switched to it when all
+files are there. A failed write therefore leaves the table as it was, and results that were read
+from it earlier stay readable. Replaced folders are never deleted here: only the owner of the storage
+knows when nobody reads them any more.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.session import checkpoint_root
@@ -46,16 +52,40 @@ def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
-def write_plain(df: DataFrame, database: str, table: str, mode: str = "overwrite") -> str:
+def new_folder(spark: SparkSession, database: str, table: str) -> str:
+    """A folder of its own for one write of a table, in the database's location."""
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
+
+
+def replace_table(writer: DataFrameWriter, spark: SparkSession, database: str, table: str) -> str:
+    """Write all files to a new folder, then give the table's name to them."""
+    folder = new_folder(spark, database, table)
+    written = qualified(database, folder.rsplit("/", 1)[1].replace("-", "_"))
+    writer.format("parquet").option("path", folder).saveAsTable(written)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {qualified(database, table)}")
+    return qualified(database, table)
+
+
+def snapshot(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """The rows of a table as they are stored now, without partition columns; later writes do not change them."""
+    stored = spark.table(qualified(database, table))
+    parts = {c.name for c in spark.catalog.listColumns(f"{database}.{table}") if c.isPartition}
+    rows, files = stored.drop(*parts), stored.inputFiles()
+    return spark.read.schema(rows.schema).parquet(*files) if files else rows.limit(0)
+
+
+def write_plain(df: DataFrame, database: str, table: str) -> str:
     """Store a table with no placement or sort hints."""
-    name = qualified(database, table)
-    df.write.mode(mode).format("parquet").saveAsTable(name)
-    return name
+    return replace_table(df.write, df.sparkSession, database, table)
 
 
 def append_table(df: DataFrame, database: str, table: str) -> str:
     """Append rows to a table, creating it on first use; existing rows are never changed."""
-    return write_plain(df, database, table, mode="append")
+    if not df.sparkSession.catalog.tableExists(f"{database}.{table}"):
+        return write_plain(df, database, table)
+    df.write.mode("append").format("parquet").saveAsTable(qualified(database, table))
+    return qualified(database, table)
 
 
 def write_distributed(df: DataFrame, database: str, table: str, key: str, buckets: int,
@@ -65,12 +95,8 @@ def write_distributed(df: DataFrame, database: str, table: str, key: str, bucket
     Rows are first hash-partitioned on the key into as many tasks as buckets, so each
     bucket is written by one task as one file.
     """
-    name = qualified(database, table)
-    writer = df.repartition(buckets, key).write.mode("overwrite").format("parquet").bucketBy(buckets, key)
-    if sort_key:
-        writer = writer.sortBy(sort_key)
-    writer.saveAsTable(name)
-    return name
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key)
+    return replace_table(writer.sortBy(sort_key) if sort_key else writer, df.sparkSession, database, table)
 
 
 def register_distributed(spark: SparkSession, database: str, table: str, path: str, key: str, buckets: int,
@@ -90,11 +116,9 @@ def register_distributed(spark: SparkSession, database: str, table: str, path: s
 
 def write_sorted(df: DataFrame, database: str, table: str, key: str, files: int | None = None) -> str:
     """Store a table range-partitioned and sorted on ``key``: files cover disjoint key ranges."""
-    name = qualified(database, table)
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (df.repartitionByRange(n, key).sortWithinPartitions(key)
-     .write.mode("overwrite").format("parquet").saveAsTable(name))
     spark = df.sparkSession
+    n = files or max(1, spark.sparkContext.defaultParallelism)
+    name = replace_table(df.repartitionByRange(n, key).sortWithinPartitions(key).write, spark, database, table)
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SORT_PROPERTY}' = '{key}')")
     return name
 
@@ -102,11 +126,9 @@ def write_sorted(df: DataFrame, database: str, table: str, key: str, files: int
 def write_replicated(df: DataFrame, database: str, table: str, sort_key: str | None = None) -> str:
     """Store a small dimension and mark it for replication, recording its size in bytes."""
     spark = df.sparkSession
-    name = qualified(database, table)
     out = df.coalesce(max(1, spark.sparkContext.defaultParallelism))
     out = out.sortWithinPartitions(sort_key) if sort_key else out
-    out.write.mode("overwrite") \
-        .format("parquet").saveAsTable(name)
+    name = replace_table(out.write, spark, database, table)
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{REPLICATE_PROPERTY}' = 'true')")
     return name
@@ -134,16 +156,20 @@ def is_replicated(spark: SparkSession, name: str, limit_bytes: int) -> bool:
     return size is not None and size <= limit_bytes
 
 
-def overwrite_partitions(df: DataFrame, name: str) -> None:
-    """Replace the partitions of table ``name`` that ``df`` has rows for; other partitions stay.
+def overwrite_partitions(df: DataFrame, database: str, table: str, partition: str) -> None:
+    """Replace the partitions that ``df`` has rows for; other partitions stay, and the table is made if absent.
 
-    ``df``'s columns must be in the table's order, partition columns last.
+    ``partition`` is a column of numbers, dates or plain names, without nulls. ``df`` is read twice.
     """
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    spark, name = df.sparkSession, qualified(database, table)
+    folder = new_folder(spark, database, table)
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        df.write.format("parquet").option("path", folder).partitionBy(partition).saveAsTable(name)
+        return
+    df.write.partitionBy(partition).parquet(folder)
+    places = {f"PARTITION (`{partition}` = '{r[0]}')": f"LOCATION '{folder}/{partition}={r[0]}'"
+              for r in df.select(partition).distinct().collect()}
+    if places:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"{part} {at}" for part, at in places.items()))
+    for part, at in places.items():
+        spark.sql(f"ALTER TABLE {name} {part} SET {at}")
