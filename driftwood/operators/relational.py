@@ -118,3 +118,20 @@ def explode_items(df: DataFrame, column: str, name: str | None = None) -> DataFr
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert columns to the given types; text that does not convert becomes null."""
     return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+
+
+def pairs_within(members: DataFrame, group: str, member: str, block: int = 1000) -> DataFrame:
+    """``(group, a, b)`` for every two members of a group, each pair once with a < b.
+
+    ``members`` has distinct rows without nulls. The members of a large group are cut into parts of
+    about ``block``, and every two parts are joined under a key of their own, so that no task has to
+    make more than about ``block`` squared pairs of one group.
+    """
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block)
+    parts = F.coalesce(F.ceil(F.col("_n") / block), F.lit(1))
+    dealt = members.join(sizes, group, "left").select(
+        F.col(group), F.col(member), F.sequence(F.lit(0).cast("bigint"), parts - 1).alias("_parts"),
+        F.pmod(F.xxhash64(member), parts).alias("_own"))
+    left = dealt.select(group, F.col(member).alias("a"), F.col("_own").alias("_i"), F.explode("_parts").alias("_j"))
+    right = dealt.select(group, F.col(member).alias("b"), F.explode("_parts").alias("_i"), F.col("_own").alias("_j"))
+    return left.join(right, [group, "_i", "_j"]).where(F.col("a") < F.col("b")).select(group, "a", "b")

@@ -59,3 +59,23 @@ def consecutive_pairs(df: DataFrame, key: Sequence[str], order: Sequence[str], v
                            F.row_number().over(across).alias("_i"))
                .where(F.col("_i") > 1).drop("_i"))
     return inner.unionByName(borders)
+
+
+def sessions(df: DataFrame, key: Sequence[str], time: str, gap: int, chunk: int, name: str = "session_start") -> DataFrame:
+    """Add ``name``, the time at which the row's session began; a pause of more than ``gap`` starts a new one.
+
+    ``time`` is a whole number and, like the key, never null. Rows are compared with the row before in
+    windows of ``chunk`` time units; a second window, over one row per chunk, finds the sessions that
+    were open when a chunk began. No task holds all rows of a hot key.
+    """
+    inside = Window.partitionBy(*key, "_chunk").orderBy(time)
+    rows = df.withColumn("_chunk", F.floor(F.col(time) / chunk))
+    rows = rows.withColumn("_start", F.when(F.col(time) - F.lag(time).over(inside) > gap, F.col(time)))
+    rows = rows.withColumn("_running", F.max("_start").over(inside))
+    chunks = rows.groupBy(*key, "_chunk").agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.max("_start").alias("_inner"))
+    across = Window.partitionBy(*key).orderBy("_chunk")
+    pause = F.col("_first") - F.lag("_last").over(across)
+    chunks = chunks.withColumn("_fresh", F.when(pause.isNull() | (pause > gap), F.col("_first")))
+    before = F.last(F.coalesce("_inner", "_fresh"), ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
+    opened = chunks.select(*key, "_chunk", F.coalesce("_fresh", before).alias("_open"))
+    return rows.join(opened, [*key, "_chunk"]).select(*df.columns, F.coalesce("_running", "_open").alias(name))

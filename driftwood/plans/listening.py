@@ -493,7 +493,7 @@ SELECT epoch_ms(ts) AS start_time, strftime(epoch_ms(ts), '%Y%m%d%H%M%S') AS tim
 FROM (SELECT DISTINCT ts FROM listen_events WHERE page = 'NextSong')
 """
 
-_LOOKUP = f"""{_PLAYS},
+FACT_SQL = f"""{_PLAYS},
 songs AS ({SONGS_DIM_SQL}),
 artists AS ({ARTISTS_DIM_SQL}),
 cand AS (
@@ -509,12 +509,12 @@ fact AS (
   FROM looked)"""
 
 SONG_LOOKUP_SQL = f"""
-WITH {_LOOKUP}
+WITH {FACT_SQL}
 SELECT log_file, line_no, song, artist, length, song_id, artist_id FROM looked
 """
 
 SONGPLAYS_FACT_SQL = f"""
-WITH {_LOOKUP}
+WITH {FACT_SQL}
 SELECT * FROM fact
 """
 
@@ -535,7 +535,7 @@ FROM plays GROUP BY 1, 2
 """
 
 TOP_SONGS_SQL = f"""
-WITH {_LOOKUP},
+WITH {FACT_SQL},
 c AS (SELECT song_id, COUNT(*) AS plays FROM fact WHERE song_id IS NOT NULL GROUP BY 1
       ORDER BY plays DESC, song_id LIMIT 10)
 SELECT CAST(row_number() OVER (ORDER BY plays DESC, song_id) AS INT) AS rank, c.song_id, s.title, c.plays
@@ -543,7 +543,7 @@ FROM c LEFT JOIN songs s USING (song_id)
 """
 
 TOP_ARTISTS_SQL = f"""
-WITH {_LOOKUP},
+WITH {FACT_SQL},
 c AS (SELECT artist_id, COUNT(*) AS plays FROM fact WHERE artist_id IS NOT NULL GROUP BY 1
       ORDER BY plays DESC, artist_id LIMIT 10)
 SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist_id) AS INT) AS rank, c.artist_id, a.name, c.plays
@@ -585,7 +585,7 @@ FROM plays GROUP BY 1
 """
 
 ARTIST_LOCATION_MONTHLY_PLAYS_SQL = f"""
-WITH {_LOOKUP}
+WITH {FACT_SQL}
 SELECT a.location AS artist_location, date_trunc('month', f.start_time) AS month_start, COUNT(*) AS plays,
        COUNT(DISTINCT f.user_id) AS listeners
 FROM fact f JOIN artists a USING (artist_id)
@@ -593,7 +593,7 @@ GROUP BY 1, 2
 """
 
 CATALOGUE_MATCH_RATE_SQL = f"""
-WITH {_LOOKUP}
+WITH {FACT_SQL}
 SELECT CAST(start_time AS DATE) AS play_date, COUNT(*) AS plays, COUNT(song_id) AS matched,
        COUNT(song_id) / COUNT(*) AS match_rate
 FROM fact GROUP BY 1
