@@ -4,9 +4,9 @@ Benchmark texts and documents are cut into words, lower-cased, without punctuati
 window of consecutive benchmark words goes into a hash set that is broadcast; each task
 hashes all windows of its documents, looks them up, and verifies every hit word by word.
 
-The set is built from blocks of the benchmark of at most ``block_bytes`` of text each, so a
-broadcast never exceeds that bound. A larger benchmark is handled by further passes over
-the documents, each adding the hits of one block.
+A word takes 20 bytes in the set and at least 2 in the text, so the set is at most 11 times as large as the
+text it is built from. Blocks of the benchmark have at most ``block_bytes`` of text, which bounds a broadcast to
+88 MB; a larger benchmark is handled by further passes over the documents, each adding the hits of one block.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.llm.columns import set_aside
 from driftwood.llm.textblocks import runs, span_hashes, text_blocks, window_hashes, words_of
 from driftwood.session import cut_lineage, read_table
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 8 << 20
 
 #: Documents that consist of benchmark words to at least this share are dropped whole.
 DROP_FROM = 0.5
@@ -50,7 +51,7 @@ class WindowSet:
                 at = np.flatnonzero((doc[:len(keys)] == doc[size - 1:]) & fits[doc[:len(keys)]])
                 order = np.argsort(keys[at], kind="stable")
                 at = at[order]
-                found[int(size)] = keys[at], doc[at], start[at], end[at + size - 1]
+                found[int(size)] = keys[at], doc[at].astype(np.int32), start[at].astype(np.int32), end[at + size - 1].astype(np.int32)
         self.windows = found
 
     def hits(self, data: np.ndarray, doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -77,9 +78,9 @@ def mark_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW_W
     numbers ``first`` to ``last`` and byte offsets ``start`` to ``end``, ends exclusive) and
     ``_items`` (ids, as text, of the items with a window in the document). An item of fewer
     words than ``length`` is one window; one without words has none. Null texts have no
-    words. Items without an id mark words but are not listed.
+    words. Items without an id mark words but are not listed. Columns of these names are replaced.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("_words", "_runs", "_items")
     out = docs.select("*", F.lit(0).cast("long").alias("_words"), F.array().cast(RUNS).alias("_runs"),
                       F.array().cast("array<string>").alias("_items"))
     schema = out.schema
@@ -138,7 +139,7 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW
 
     Other columns stay as they are. A run of hit words goes with the punctuation inside it.
     """
-    columns = docs.columns
+    docs, as_given = set_aside(docs, "text")
     marked = mark_benchmark(docs, benchmark, length)
     kept = marked.where((F.size("_runs") == 0) | (hit_words() < drop_from * F.col("_words")))
     raw = F.encode("text", "utf-8")
@@ -148,7 +149,7 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW
             raw, (done["at"] + 1).cast("int"), (r["start"] - done["at"]).cast("int"))).alias("kept")),
         lambda done: F.concat(done["kept"], F.substring(raw, (done["at"] + 1).cast("int"), F.octet_length("text"))))
     text = F.when(F.size("_runs") > 0, F.decode(cut, "utf-8")).otherwise(F.col("text"))
-    return kept.withColumn("text", text).select(*columns)
+    return kept.withColumn("text", text).select(*as_given)
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -169,8 +169,9 @@ def add_language(docs: DataFrame, tree: LanguageTree) -> DataFrame:
     """The rows of ``docs``, with all their columns, and last ``_lang`` and ``_chance``.
 
     A text that is null or has no letter, and any text when nothing was learned, is ``und``
-    with chance 0.
+    with chance 0. Columns of these names are replaced.
     """
+    docs = docs.drop("_lang", "_chance")
     if not tree.languages:
         return docs.select("*", F.lit(UNDETERMINED).alias("_lang"), F.lit(0.0).alias("_chance"))
     schema = copy.deepcopy(docs.schema).add("_lang", "string").add("_chance", "double")

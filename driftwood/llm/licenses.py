@@ -1,10 +1,10 @@
 """Find licence notices by conditional compression.
 
 Text that quotes a licence compresses much better when the licence's wording is given to the
-compressor as a dictionary. Around each word that speaks of licences, a window is cut for
-every wording, long enough to hold it on either side; lines play no part. The part of the
-window that follows the wording best is compressed alone and with the wording. If that saves
-enough, the words are compared, down to version numbers. Each confirmed notice has a span of
+compressor as a dictionary. Around each word that speaks of licences, a block is cut for every
+wording, wide enough to hold it on either side; lines play no part. Each block is compressed alone and
+with the wording, and all blocks of a text are ranked by the bytes that the wording saves. The
+winners are confirmed word by word, down to version numbers; each confirmed notice has a span of
 its own.
 """
 
@@ -72,11 +72,14 @@ This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 Intern
 This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.""",
 }
 
-#: Least share of a part's compressed size that a wording must save to be compared word by word.
-MIN_SAVING = 0.2
+#: Least saving, as a share of what a wording saves on itself, at which a block is compared word by word.
+MIN_SAVING = 0.3
 #: Least share of a wording's words that must stand in the notice in the same order.
 MIN_WORDING = 0.85
 
+#: Compression level; lower ones overlook matches as short as a notice's words.
+LEVEL = 13
+
 #: Words that make another licence of one; a notice has them exactly where its wording does.
 _NAMES = frozenset("affero apache bsd eclipse isc lesser mit mozilla nc nd noncommercial noderivatives sa sharealike".split())
 
@@ -85,6 +88,10 @@ _WORD = re.compile(rb"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 _MARKS = re.compile(rb"[^\sA-Za-z0-9\x80-\xff(\[{<]*")
 
 
+def _plain() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
+
+
 class Wording:
     """One wording of a licence, with a compressor that knows it."""
 
@@ -92,11 +99,17 @@ class Wording:
         raw = text.encode()
         self.name, self.words = name, [w.decode() for w in _WORD.findall(raw.lower())]
         self.reach = len(self.words) + len(self.words) // 4 + 1
-        self.given = zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-            raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        given = zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        given.precompute_compress(level=LEVEL)
+        self.given = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=given)
+        self.most = self.saved(raw, len(_plain().compress(raw)))
         self.places = {w: np.array([v == w for v in self.words]) for w in set(self.words)}
         self.none = np.zeros(len(self.words), bool)
 
+    def saved(self, block: bytes, alone: int) -> int:
+        """Bytes by which the wording shrinks a block that takes ``alone`` bytes without it."""
+        return alone - len(self.given.compress(block))
+
     def align(self, words: list[str], at: int) -> tuple[int, int]:
         """First and last word of the part around word ``at`` that follows the wording best.
 
@@ -113,55 +126,57 @@ class Wording:
                 best = value, start, k
         return best[1:]
 
+    def confirm(self, words: list[str]) -> tuple[float, list[str]] | None:
+        """How closely ``words`` follow the wording and what they lack of it, or None if they are another text."""
+        matcher = SequenceMatcher(None, self.words, words, autojunk=False)
+        same = sum(m.size for m in matcher.get_matching_blocks())
+        lost = [w for tag, a, b, _, _ in matcher.get_opcodes() if tag in ("delete", "replace") for w in self.words[a:b]]
+        foreign = {w for tag, _, _, a, b in matcher.get_opcodes() if tag in ("insert", "replace") for w in words[a:b]}
+        closeness = (2 * same - len(words)) / len(self.words)
+        if closeness < MIN_WORDING or any(w[0].isdigit() for w in lost) or _NAMES & foreign.union(lost):
+            return None
+        return closeness, lost
+
 
 class Notices:
     """The wordings of a set of templates."""
 
     def __init__(self, templates: Mapping[str, str]):
-        self.plain = zstandard.ZstdCompressor(level=9, write_content_size=False)
+        self.plain = _plain()
         self.wordings = [Wording(name, line) for name, text in templates.items() for line in text.split("\n")]
 
     def find(self, raw: bytes) -> list[tuple[int, int, str, float, float, list[str]]]:
         """``(start, end, licence, saving, wording, differences)`` of every notice in a text.
 
-        A wording must agree in all its numbers and in the names of licences. Where confirmed wordings overlap, the one
-        with most words in agreement wins, then the one that saves most.
+        Of overlapping notices, the one whose wording saves most stays. It must agree in all its numbers
+        and in the names of licences.
         """
         hits = list(_WORD.finditer(raw.lower()))
         words, starts = [h[0].decode() for h in hits], [h.start() for h in hits]
-        found = {}
-        for trigger in _TRIGGER.finditer(raw):
-            at = bisect_right(starts, trigger.start()) - 1
+        ranked = []
+        for at in sorted({bisect_right(starts, t.start()) - 1 for t in _TRIGGER.finditer(raw)}):
+            alone = {}
             for k, wording in enumerate(self.wordings):
                 low, high = max(0, at - wording.reach), min(len(words), at + wording.reach + 1)
-                near = set(words[low:high])
-                if sum(w in near for w in wording.words) < MIN_WORDING * len(wording.words):
-                    continue
-                first, last = (low + x for x in wording.align(words[low:high], at - low))
-                if (k, first, last) not in found:
-                    found[k, first, last] = self._confirm(wording, words[first:last + 1], raw[starts[first]:hits[last].end()])
+                block = raw[starts[low]:hits[high - 1].end()]
+                if (low, high) not in alone:
+                    alone[low, high] = len(self.plain.compress(block))
+                saved = wording.saved(block, alone[low, high])
+                if saved >= MIN_SAVING * wording.most:
+                    ranked.append((-saved, k, at, low, high))
         taken, notices = [], []
-        for (k, first, last), answer in sorted((x for x in found.items() if x[1]), key=lambda x: (-x[1][0], -x[1][1], x[0])):
-            if all(last < a or b < first for a, b in taken):
+        for saved, k, at, low, high in sorted(ranked):
+            if any(a <= at <= b for a, b in taken):
+                continue
+            wording = self.wordings[k]
+            first, last = (low + x for x in wording.align(words[low:high], at - low))
+            confirmed = all(last < a or b < first for a, b in taken) and wording.confirm(words[first:last + 1])
+            if confirmed:
                 taken.append((first, last))
                 end = _MARKS.match(raw, hits[last].end()).end()
-                notices.append((starts[first], end, self.wordings[k].name, *answer[1:]))
+                notices.append((starts[first], end, wording.name, min(1.0, -saved / wording.most), *confirmed))
         return sorted(notices)
 
-    def _confirm(self, wording: Wording, words: list[str], raw: bytes) -> tuple[int, float, float, list[str]] | None:
-        """``(agreement, saving, wording, differences)``, or None if the words do not follow the wording."""
-        saving = 1 - len(wording.given.compress(raw)) / len(self.plain.compress(raw))
-        if saving < MIN_SAVING:
-            return None
-        matcher = SequenceMatcher(None, wording.words, words, autojunk=False)
-        same = sum(m.size for m in matcher.get_matching_blocks())
-        lost = [w for tag, a, b, _, _ in matcher.get_opcodes() if tag in ("delete", "replace") for w in wording.words[a:b]]
-        foreign = {w for tag, _, _, a, b in matcher.get_opcodes() if tag in ("insert", "replace") for w in words[a:b]}
-        closeness = (2 * same - len(words)) / len(wording.words)
-        if closeness < MIN_WORDING or any(w[0].isdigit() for w in lost) or _NAMES & foreign.union(lost):
-            return None
-        return 2 * same - len(words) - len(lost), saving, closeness, lost
-
 
 @cache
 def _notices(templates: tuple[tuple[str, str], ...]) -> Notices:
@@ -172,7 +187,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES) ->
     """Every licence notice in ``docs(doc_id, text)``; documents without one have no row.
 
     Returns ``doc_id``, ``license``, ``start`` and ``end`` (bytes of the UTF-8 text),
-    ``saving`` (share of the notice's compressed size that the template saves), ``wording`` (how
+    ``saving`` (bytes that the wording saves around the notice, as a share of what it saves on itself), ``wording`` (how
     closely the words agree, 1 for exactly) and ``missing`` (words of the template that the
     notice lacks). Null and empty texts have no notices.
     """

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.llm.columns import set_aside
 from driftwood.llm.textblocks import IS_SPACE, Block, in_training, lines, runs, span_hashes, text_blocks
 from driftwood.session import read_table
 
@@ -59,6 +60,8 @@ def line_features(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     same[1:] = hashes[1:] == hashes[:-1]
     twice = np.zeros(len(hashes), bool)
     twice[2:] = hashes[2:] == hashes[:-2]
+    # Words are compared within their line only: what stands before it may be another document.
+    same[first[n_words > 0]] = twice[first[n_words > 0]] = twice[first[n_words > 1] + 1] = False
     per_word = np.maximum(n_words, 1)
 
     filled = n_words > 0
@@ -184,11 +187,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DO
 def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
     """The rows of ``docs``, with all their columns, and a last column ``_quality`` from 0 to 1.
 
-    Null and empty texts are scored as one empty line.
+    Null and empty texts are scored as one empty line. A column of that name is replaced.
     """
-    import copy
-
-    schema = copy.deepcopy(docs.schema).add("_quality", "double")
+    docs = docs.drop("_quality")
+    schema = docs.select("*", F.lit(0.0).alias("_quality")).schema
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -200,8 +202,8 @@ def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
 
 def keep_good(docs: DataFrame, sample: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
     """The rows of ``docs`` whose quality is at least ``keep_from``, by a field fitted on ``sample`` and ``labels``."""
-    scored = score_quality(docs, fit_quality(sample, labels))
-    return scored.where(F.col("_quality") >= keep_from).select(*docs.columns)
+    docs, as_given = set_aside(docs, "text")
+    return score_quality(docs, fit_quality(sample, labels)).where(F.col("_quality") >= keep_from).select(*as_given)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.llm.columns import set_aside
 from driftwood.llm.components import connected_components
 from driftwood.llm.textblocks import text_blocks
 from driftwood.session import cut_lineage, read_table
@@ -33,6 +34,9 @@ SEED = 42
 #: Fingerprints with one segment value that a task compares at most on either side.
 BLOCK_ROWS = 8192
 
+#: Fingerprints from which larger balls cost less than chance meetings.
+MANY = 100_000_000
+
 
 def fingerprint(texts: list[bytes], words_each: int = SHINGLE_WORDS) -> np.ndarray:
     """The 64-bit fingerprints of UTF-8 texts; a text without words has 0."""
@@ -144,13 +148,14 @@ def _meet(key: np.ndarray, probe: np.ndarray, mark: np.ndarray, distance: int) -
         yield from _forest(mark[first[g]:middle], mark[middle:last[g]], distance)
 
 
-def link_fingerprints(distinct: DataFrame, distance: int = MAX_DISTANCE, parts: int = 3,
+def link_fingerprints(distinct: DataFrame, distance: int = MAX_DISTANCE, parts: int | None = None,
                       block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links ``(a, b)`` that connect all of ``distinct(fingerprint)`` within ``distance`` bits.
 
     ``parts`` is the number of segments: fewer parts mean larger balls but rarer chance
-    meetings; 3 suits up to about a hundred million fingerprints, 2 more than that.
+    meetings. Unless given it is 3 up to ``MANY`` fingerprints, and 2 beyond.
     """
+    parts = parts or (3 if distinct.count() <= MANY else 2)
     cuts = segments(distance, parts)
     keys = [F.lit(s << 40) + _value(first, bits) for s, (first, bits, _) in enumerate(cuts)]
     entries = F.array(*[F.struct(key.alias("key"), F.lit(False).alias("probe")) for key in keys])
@@ -198,45 +203,50 @@ def link_fingerprints(distinct: DataFrame, distance: int = MAX_DISTANCE, parts:
 
 
 def near_duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` of each row of ``docs(doc_id, text)``.
+    """``(doc_id, fingerprint, component_id, component)`` of each row of ``docs(doc_id, text)``.
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked;
     ``component_id`` is the smallest id that can be reached over links. Null texts have no
-    words and share fingerprint 0. Rows without an id link others but cannot name a group.
+    words and share fingerprint 0. Rows without an id link others but cannot name a group. Where texts of
+    several groups share an id, only ``component``, a fingerprint of the group, tells the groups apart.
     """
     marked = cut_lineage(add_fingerprint(docs, words_each))
     distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("_first")))
     roots = connected_components(link_fingerprints(distinct.select("fingerprint"), distance))
     linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
     names = linked.groupBy("component").agg(F.min("_first").alias("_name"))
-    named = distinct.join(linked.join(names, "component").select("fingerprint", "_name"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("_name", "_first").alias("component_id"))
+    named = distinct.join(linked.join(names, "component").select("fingerprint", "component", "_name"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("_name", "_first").alias("component_id"), F.coalesce("component", "fingerprint").alias("component"))
     # Stored first, so that the join has an exchange of its own on both sides and can split a
     # fingerprint that very many documents share.
-    return marked.join(cut_lineage(named), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(cut_lineage(named), "fingerprint").select("doc_id", "fingerprint", "component_id", "component")
 
 
 def keep_one_of_each(docs: DataFrame, words_each: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates: the one with the smallest id.
 
-    All columns are kept. Of rows that share that id one stays. Rows without an id cannot be
-    chosen by it; one of each different text among them stays.
+    All columns are kept. Where different texts share an id, each is kept or dropped by its own group.
+    Rows without an id cannot be chosen by it; one of each different text among them stays.
     """
-    groups = near_duplicate_groups(docs, words_each, distance)
-    chosen = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
-    chosen = cut_lineage(chosen)
-    kept = docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
-    repeated = chosen.where("_rows > 1").select("doc_id")
-    if repeated.limit(1).count():
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(
-            kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    docs, as_given = set_aside(docs, "doc_id", "text")
+    groups = cut_lineage(near_duplicate_groups(docs, words_each, distance).where(F.col("doc_id").isNotNull()))
+    ids = cut_lineage(groups.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")))
+    kept = docs.join(ids.where("first AND rows = 1").select("doc_id"), "doc_id", "left_semi")
+    shared = ids.where("first AND rows > 1").select("doc_id")
+    if shared.limit(1).count():
+        firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id", "fingerprint", "component").distinct()
+        rows = docs.join(shared, "doc_id", "left_semi").withColumn("words", F.coalesce("text", F.lit("")))
+        marks = add_fingerprint(rows.select(F.col("words").alias("doc_id"), F.col("words").alias("text")).distinct(), words_each)
+        marked = rows.join(marks.withColumnRenamed("doc_id", "words"), "words").join(firsts, ["doc_id", "fingerprint"])
+        kept = kept.unionByName(marked.dropDuplicates(["component"]).select(*docs.columns))
     nameless = docs.where(F.col("doc_id").isNull())
     if nameless.limit(1).count():
         kept = kept.unionByName(nameless.dropDuplicates(["text"]))
-    return kept.select(*docs.columns)
+    return kept.select(*as_given)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document; the fingerprint is 16 hexadecimal digits."""
     groups = near_duplicate_groups(read_table(spark, root, "documents"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern and
 checked. They are the protected entities. A word next to an entity can give it away just as
 well: if p(e) is the share of documents with the entity, p(t) with the term and p(e, t)
-with the term next to the entity, then the term discloses
+with the term in the same paragraph as the entity, then the term discloses
 
     log(p(e, t) / (p(e) p(t))) / -log p(e)
 
@@ -12,7 +12,9 @@ of the entity's information, 1 when it never occurs elsewhere. Terms that disclo
 personal data wherever they stand, in documents without the entity too. All counts are taken
 over all documents.
 
-Everything is built-in column expressions. Positions count characters (code points) from 0,
+Documents are numbered and stored once with their identifiers. Terms are looked for only where an entity
+has the support, so that texts are searched for words in one pass, and not at all when no entity
+returns. Everything is built-in column expressions. Positions count characters (code points) from 0,
 ends exclusive.
 """
 
@@ -23,6 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.llm.columns import set_aside
 from driftwood.session import cut_lineage, read_table
 
 #: Possessive forms of the patterns: they match the same text but never backtrack, and a
@@ -34,10 +37,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-_TERM = r"\p{L}{4,}+"
+_TERM = r"[\p{L}\p{M}]++"
 
-#: Characters on either side of an entity whose words count as standing next to it.
-REACH = 32
 THRESHOLD = 0.8
 SUPPORT = 3
 
@@ -86,70 +87,45 @@ _CHECKS = {
 
 def identifiers(text: Column, kind: str) -> Column:
     """The checked matches of one kind of identifier in a text."""
-    return F.filter(match_spans(text, PATTERNS[kind], kind), lambda s: _CHECKS[kind](s["value"]))
+    return match_spans(text, PATTERNS[kind], kind, _CHECKS[kind])
 
 
-def _neighbours(text: Column, entities: Column) -> Column:
-    """Terms next to each entity: entity, lower-cased term, start and end; parts of entities are left out."""
-
-    def around(entity: Column) -> Column:
-        low = F.greatest(entity["start"] - REACH, F.lit(0))
-        sides = [(low, entity["start"] - low), (entity["end"], F.lit(REACH))]
-        found = []
-        for first, size in sides:
-            part = F.substring(text, first + 1, size)
-            whole = F.filter(match_spans(part, _TERM, "term"), _uncut(first, part, entity))
-            found.append(F.transform(whole, _placed(first, entity)))
-        return F.concat(*found)
-
-    terms = F.flatten(F.transform(entities, around))
-    return F.filter(terms, lambda t: ~F.exists(entities, lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
-
-
-def _uncut(first: Column, part: Column, entity: Column):
-    """False for words that may go on beyond the part of the text that was looked at."""
-    return lambda s: ((s["start"] > 0) | (first == 0) | (first == entity["end"])) & (
-        (s["end"] < REACH) | (first < entity["start"]))
-
-
-def _placed(first: Column, entity: Column):
-    return lambda s: F.struct(entity["value"].alias("entity"), F.lower(s["value"]).alias("term"),
-                              (first + s["start"]).alias("start"), (first + s["end"]).alias("end"))
-
-
-def text_key(text: Column) -> Column:
-    """Equal texts have equal keys; what is found in a text depends on nothing else."""
-    return F.concat_ws("-", F.octet_length(text), F.hex(F.xxhash64(text)), F.crc32(text))
+def _words(text: Column) -> Column:
+    """The different terms of a text, in lower case."""
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0))), F.lower))
 
 
-def find_identifiers(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``, ``_entities`` (spans in order of kind, then start) and ``_near`` (terms next to them)."""
-    text = F.coalesce("text", F.lit(""))
-    found = docs.withColumn("_entities", F.concat(*[identifiers(text, kind) for kind in PATTERNS]))
-    near = F.when(F.size("_entities") > 0, _neighbours(text, F.col("_entities")))
-    return found.select("*", text_key(text).alias("_key"), near.alias("_near"))
+def _without(text: Column, entities: Column) -> Column:
+    """The text with line feeds in place of identifiers, so that every other character keeps its place."""
+    values = F.array_distinct(F.transform(entities, lambda e: e["value"]))
+    return F.aggregate(values, text, lambda left, v: F.replace(left, v, F.repeat(F.lit("\n"), F.char_length(v))))
 
 
-def _words(text: Column) -> Column:
-    """The different terms of a text, in lower case."""
-    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0))), F.lower))
+def _beside(text: Column, entities: Column, value: Column) -> Column:
+    """The terms of all paragraphs that hold ``value``; what belongs to an identifier is no term."""
+    paragraphs = F.filter(F.split(text, "\n"), lambda p: F.contains(p, value))
+    return _words(_without(F.array_join(paragraphs, "\n"), entities))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
-    """``(_key, _revealing)``: the revealing terms of each text that has any, wherever they stand in it.
+def revealing_terms(found: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame | None:
+    """``(row, revealing)``: the revealing terms of each text that has any, wherever they stand in it.
 
-    ``found`` is a stored result of :func:`find_identifiers` over ``docs``.
+    ``found`` is stored, with a ``row`` number, the ``text`` and its identifiers, ``_entities``. None if no
+    term can be revealing.
     """
-    total = found.count()
-    near = found.where(F.size("_near") > 0)
-    mentions = near.select("_key", F.explode(F.array_distinct(F.transform("_entities", lambda e: e["value"]))).alias("entity"))
-    pairs = near.select("_key", F.explode(F.array_distinct(F.transform("_near", lambda t: F.struct("_key", t["entity"].alias(
-        "entity"), t["term"].alias("term"))))).alias("pair")).select("pair.*")
+    same = F.struct(F.octet_length("text"), F.xxhash64("text"), F.crc32("text")).alias("same")  # copies of a text
+    named = found.where(F.size("_entities") > 0).select("row", same, F.explode(F.array_distinct(F.transform(
+        "_entities", lambda e: e["value"]))).alias("entity"))
 
     def counted(rows: DataFrame, *by: str) -> DataFrame:
         """Documents and different texts per group; copies of a text are added up first."""
-        return (rows.groupBy(*by, "_key").agg(F.count(F.lit(1)).alias("n")).groupBy(*by)
-                .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= support))
+        return (rows.groupBy(*by, "same").agg(F.count(F.lit(1)).alias("n")).groupBy(*by)
+                .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= support).drop("texts"))
+
+    entities = cut_lineage(counted(named, "entity").withColumnRenamed("n", "with_entity"))
+    if not entities.limit(1).count():
+        return None
+    total = found.count()
 
     def telling(rows: DataFrame) -> DataFrame:
         """Pairs whose term discloses enough, given documents with the entity, the term (``with_term``) and both."""
@@ -157,43 +133,45 @@ def revealing_terms(docs: DataFrame, found: DataFrame, threshold: float = THRESH
         shared = F.log(F.col("both") * float(total) / (F.col("with_entity") * F.greatest("with_term", "both")))
         return rows.where((information > 0) & (shared >= (threshold - 1e-9) * information))
 
-    together = (counted(pairs, "entity", "term").select("entity", "term", F.col("n").alias("both"))
-                .join(counted(mentions, "entity").select("entity", F.col("n").alias("with_entity")), "entity"))
-    # A term stands in at least as many documents as it stands next to entities in. Common
+    returning = named.join(entities.select("entity"), "entity").select("row", "same", "entity")
+    near = cut_lineage(returning.join(found.select("row", "text", "_entities"), "row").select(
+        "row", "same", "entity", F.explode(_beside(F.col("text"), F.col("_entities"), F.col("entity"))).alias("term")))
+    together = counted(near, "entity", "term").withColumnRenamed("n", "both").join(entities, "entity")
+    # A term stands in at least as many documents as it stands beside entities in. Common
     # words fail by that alone, and their documents need not be counted.
-    beside = (near.select(F.explode(F.array_distinct(F.transform("_near", lambda t: t["term"]))).alias("term"))
-              .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    beside = near.select("row", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     possible = cut_lineage(telling(together.join(beside, "term")).drop("with_term"))
     terms = possible.select("term").distinct()
     n_terms = terms.count()
     if not n_terms:
-        return found.limit(0).select("_key", F.array().cast("array<string>").alias("_revealing"))
-
-    def among(words: DataFrame, wanted: DataFrame) -> DataFrame:
-        return words.join(F.broadcast(wanted) if n_terms <= MAX_BROADCAST_TERMS else wanted, "term")
-
-    frequency = (among(docs.select(F.explode(_words(F.col("text"))).alias("term")), terms)
-                 .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    revealing = cut_lineage(telling(possible.join(frequency, "term")).select("term").distinct())
-    said = docs.select(text_key(F.coalesce("text", F.lit(""))).alias("_key"), F.explode(_words(F.col("text"))).alias("term"))
-    return among(said, revealing).groupBy("_key").agg(F.collect_set("term").alias("_revealing"))
+        return None
+    terms = F.broadcast(terms) if n_terms <= MAX_BROADCAST_TERMS else terms
+    said = cut_lineage(found.select("row", F.explode(_words(F.col("text"))).alias("term")).join(terms, "term"))
+    frequency = said.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    revealing = telling(possible.join(frequency, "term")).select("term").distinct()
+    return cut_lineage(said.join(revealing, "term").groupBy("row").agg(F.collect_set("term").alias("revealing")))
 
 
 def _places(text: Column, terms: Column, entities: Column) -> Column:
     """Spans of every occurrence of the given terms in a text; parts of entities are left out."""
-    spans = match_spans(text, _TERM, "term", lambda word: F.array_contains(terms, F.lower(word)))
-    return F.filter(spans, lambda t: ~F.exists(entities, lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
+    return match_spans(_without(text, entities), _TERM, "term", lambda word: F.array_contains(terms, F.lower(word)))
 
 
 def mark_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
-    """``docs`` with ``_entities`` and ``_terms``, the spans of identifiers and of revealing terms."""
-    found = cut_lineage(find_identifiers(docs.select("text")).drop("text"))
-    terms = revealing_terms(docs, found, threshold, support)
+    """``docs`` with ``_entities`` and ``_terms``, the spans of identifiers and of revealing terms.
+
+    Columns of these names are replaced.
+    """
+    docs, as_given = set_aside(docs.drop("_entities", "_terms"), "text")
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.withColumn("_key", text_key(F.coalesce("text", F.lit("")))).join(terms, "_key", "left")
-    marked = keyed.withColumn("_entities", F.concat(*[identifiers(text, kind) for kind in PATTERNS]))
-    places = F.when(F.col("_revealing").isNotNull(), _places(text, F.col("_revealing"), F.col("_entities")))
-    return marked.withColumn("_terms", F.coalesce(places, F.array().cast(_SPANS))).drop("_key", "_revealing")
+    found = cut_lineage(docs.select("*", F.monotonically_increasing_id().alias("row"), F.concat(
+        *[identifiers(text, kind) for kind in PATTERNS]).alias("_entities")))
+    terms = revealing_terms(found, threshold, support)
+    if terms is None:
+        return found.select(*as_given, "_entities", F.array().cast(_SPANS).alias("_terms"))
+    places = F.when(F.col("revealing").isNotNull(), _places(text, F.col("revealing"), F.col("_entities")))
+    return found.join(terms, "row", "left").select(
+        *as_given, "_entities", F.coalesce(places, F.array().cast(_SPANS)).alias("_terms"))
 
 
 def remove_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
@@ -201,6 +179,7 @@ def remove_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support:
 
     Other columns, null texts and texts without findings stay as they are.
     """
+    docs, as_given = set_aside(docs, "text")
     text = F.coalesce("text", F.lit(""))
     spans = F.array_sort(F.transform(F.concat("_entities", "_terms"),
                                      lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
@@ -215,7 +194,7 @@ def remove_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support:
     cleaned = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("kept")), cut,
                           lambda done: F.concat(done["kept"], F.substring(text, done["at"] + 1, F.char_length(text))))
     marked = mark_personal_data(docs, threshold, support).withColumn("_spans", spans)
-    return marked.withColumn("text", F.when(F.size("_spans") > 0, cleaned).otherwise(F.col("text"))).select(*docs.columns)
+    return marked.withColumn("text", F.when(F.size("_spans") > 0, cleaned).otherwise(F.col("text"))).select(*as_given)
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

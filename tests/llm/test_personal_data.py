@@ -28,7 +28,7 @@ def test_identifiers_equal_the_plain_patterns(spark):
             "@", ".", "-", "+", "12", "000.0255.1.1", "x"]
     texts = [None, "", "9 " * 20000, "a" * 30000] + ["".join(rng.choice(bits) for _ in range(rng.randint(1, 12))) for _ in range(1500)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for r in personal_data.find_identifiers(docs).select("doc_id", "_entities").collect():
+    for r in personal_data.mark_personal_data(docs).select("doc_id", "_entities").collect():
         want = [(kind, m.start(), m.end(), m[0]) for kind, pattern in PLAIN.items()
                 for m in re.finditer(pattern, texts[r.doc_id] or "") if passes(kind, m[0])]
         assert [tuple(s) for s in r._entities] == want, texts[r.doc_id]
@@ -40,7 +40,7 @@ def test_only_revealing_terms_are_masked(spark):
     rows += [(99, None, 0), (100, "", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, _terms_seen int")
     clean = {r.doc_id: r.text for r in personal_data.remove_personal_data(docs).collect()}
-    assert clean[0] == "Today numbera [term] captain [term] [email] about [term]"
+    assert clean[0] == "[term] numbera [term] captain [term] [email] about [term]"
     assert all(clean[i] == text for i, text, _ in rows if i >= 10)
     assert personal_data.remove_personal_data(docs).columns == docs.columns
     assert personal_data.remove_personal_data(docs.limit(0)).count() == 0
