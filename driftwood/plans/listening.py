@@ -126,10 +126,14 @@ def lookup_song(plays: DataFrame, songs: DataFrame, artists: DataFrame, title: s
                 artist: str = "artist", duration: str = "length") -> DataFrame:
     """Add ``song_id`` and ``artist_id`` by exact title, artist name and duration; null when none match.
 
-    Equality is case- and space-sensitive and nulls never match. The candidate side holds
-    one row per key, so every play keeps exactly one row.
+    Equality is case- and space-sensitive and nulls never match.
     """
-    cand = song_candidates(songs, artists)
+    return join_candidates(plays, song_candidates(songs, artists), title, artist, duration)
+
+
+def join_candidates(plays: DataFrame, cand: DataFrame, title: str = "song", artist: str = "artist",
+                    duration: str = "length") -> DataFrame:
+    """:func:`lookup_song` among ready candidates; they have one row per key, so every play keeps exactly one row."""
     cond = ((F.col(title) == F.col("_title")) & (F.col(artist) == F.col("_name"))
             & (F.col(duration) == F.col("_duration")))
     return plays.join(cand, cond, "left").drop("_title", "_name", "_duration")
@@ -137,10 +141,14 @@ def lookup_song(plays: DataFrame, songs: DataFrame, artists: DataFrame, title: s
 
 def songplays_fact(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """One row per song-play log line, keyed by (source_file, songplay_id)."""
+    return songplays_of(events, song_candidates(songs, artists))
+
+
+def songplays_of(events: DataFrame, candidates: DataFrame) -> DataFrame:
+    """:func:`songplays_fact` with ready song candidates."""
     plays = distinct_lines(filter_plays(events), ["song", "artist", "length", "ts", "userId", "level", "sessionId",
                                                   "location", "userAgent"])
-    looked = lookup_song(plays, songs, artists)
-    return looked.select(
+    return join_candidates(plays, candidates).select(
         F.col("log_file").alias("source_file"), F.col("line_no").alias("songplay_id"),
         epoch_ms_to_timestamp("ts").alias("start_time"), user_id_of().alias("user_id"), "level",
         "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",

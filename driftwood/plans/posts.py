@@ -8,7 +8,7 @@ empty token) cost one partial row per task.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,14 +109,21 @@ def post_word_counts(spark: SparkSession, root: str) -> DataFrame:
     return word_counts(title_author(_posts(spark, root)))
 
 
+def upsert_posts(fetched: DataFrame, database: str, table: str) -> DataFrame:
+    """Merge newly fetched posts into a table of current ones; a post keeps its version with the greatest score."""
+    return merge_latest(latest_versions(fetched), database, table, ["post_id"], ["score", "listing_file", "num_comments"])
+
+
 def post_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """Current row per post id, upserted into a posts table of ``forum`` made for this run.
+    """Current row per post id, upserted into the table of posts that ``forum`` keeps for this folder.
 
-    Posts that have left the input since an earlier run are therefore not in the result.
+    The table outlives the run: a later run over newer listings updates it. Posts that have left the
+    listings since are kept in the table, but are not in the result.
     """
-    table = f"posts_{uuid.uuid4().hex[:12]}"
-    return merge_latest(latest_versions(_posts(spark, root)), DATABASE, table, ["post_id"],
-                        ["score", "listing_file", "num_comments"])
+    posts = _posts(spark, root)
+    current = upsert_posts(posts, DATABASE, f"posts_{hashlib.sha256(root.encode()).hexdigest()[:12]}")
+    listed = posts.select(F.col("data.id").alias("listed")).distinct()
+    return current.join(listed, F.col("post_id").eqNullSafe(F.col("listed")), "left_semi")
 
 
 def q_posts_per_author(spark: SparkSession, root: str) -> DataFrame:

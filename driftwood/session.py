@@ -58,10 +58,23 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def remove_scratch(spark: SparkSession, path: str) -> None:
-    """Delete a folder that :func:`scratch_dir` made for this run."""
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system of a path, and the path as that system takes it."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop, True)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made, such as one of :func:`scratch_dir`."""
+    system, folder = _file_system(spark, path)
+    system.delete(folder, True)
+
+
+def written_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose writing was completed."""
+    system, folder = _file_system(spark, path)
+    names = [f.getPath().getName() for f in system.listStatus(folder)] if system.exists(folder) else []
+    return [n for n in names if system.exists(_file_system(spark, f"{path}/{n}/_SUCCESS")[1])]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

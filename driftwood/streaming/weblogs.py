@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftwood.plans.weblogs import flatten_fields, structure_lines
 from driftwood.sources.files import relative_to
-from driftwood.streaming.sinks import files_a_batch, read_latest, start_with_state_partitions, write_batch
+from driftwood.streaming.sinks import RunningValues, files_a_batch, read_latest, start_with_state_partitions
 
 COLUMNS = ["log_file", "value", "host", "client_identd", "user_id", "date_time", "method", "endpoint", "protocol",
            "response_code", "content_size", "content_size_bytes"]
@@ -49,7 +49,7 @@ def host_count_stream(spark: SparkSession, root: str, pattern: str, output: str,
     lines = log_line_stream(spark, root, pattern, files_per_batch)
     counts = flatten_fields(structure_lines(lines)).groupBy("host").agg(F.count(F.lit(1)).alias("count"))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, output)))
+              .foreachBatch(RunningValues(output, ["host"])))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return start_with_state_partitions(writer, spark, state_partitions)
 

@@ -74,3 +74,12 @@ def test_proper_noun_counts_are_the_commonest_tagged_words(spark, sf001):
     counts = Counter(r.token for r in tagged)
     want = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:20]
     assert [(r.word, r["count"]) for r in T.q_proper_noun_counts(spark, sf001).collect()] == want
+
+
+def test_a_later_listing_replaces_a_post(spark):
+    fields = "listing_file string, data struct<id: string, title: string, author: string, subreddit: string, created_utc: bigint, score: int, num_comments: int>"
+    first = spark.createDataFrame([("a", ("1", "old", "x", "s", 0, 5, 0)), ("a", ("2", "kept", "x", "s", 0, 5, 0))], fields)
+    later = spark.createDataFrame([("b", ("1", "new", "x", "s", 0, 9, 0)), ("b", ("2", "lower", "x", "s", 0, 1, 0)), ("b", ("3", "third", "x", "s", 0, 1, 0))], fields)
+    T.upsert_posts(first, "upserts", "posts")
+    now = T.upsert_posts(later, "upserts", "posts")
+    assert {r.post_id: (r.listing_file, r.title) for r in now.collect()} == {"1": ("b", "new"), "2": ("a", "kept"), "3": ("b", "third")}

@@ -5,6 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from driftwood.operators.tables import create_namespace
+from driftwood.plans import listening as L
 from driftwood.plans import tickets as K
 from driftwood.streaming import listening as SL
 from driftwood.streaming import sinks
@@ -95,3 +97,39 @@ def test_hourly_plays_count_late_events_and_drop_copies(spark):
     got = {r.window_start.hour + 24 * (r.window_start.day - 1): r.plays
            for r in SL.read_hourly_plays(spark, f"{run}/out").collect()}
     assert got == {0: 3, 25: 1}
+
+
+def test_the_log_of_running_values_stays_bounded(spark, tmp_path):
+    out, want = str(tmp_path / "log"), {}
+
+    def batch(sink, n):
+        sink(spark.createDataFrame([(k, 10 * n + k) for k in {n % 4, 9}], "k int, v int"), n)
+
+    def current():
+        return {r.k: r.v for r in sinks.read_latest(spark, out, ["k"], ["k", "v"]).collect()}
+
+    sink = sinks.RunningValues(out, ["k"], every=3)
+    for n in range(12):
+        batch(sink, n)
+        want |= {k: 10 * n + k for k in {n % 4, 9}}
+        assert current() == want
+    assert len(list((tmp_path / "log").glob("batch_id=*"))) <= 6 and len(list((tmp_path / "log" / "_snapshots").glob("[0-9]*"))) <= 2
+    # A stop while the last snapshot was written: it is incomplete, and a new run replays the batch.
+    (tmp_path / "log" / "_snapshots" / "11" / "_SUCCESS").unlink()
+    assert current() == want
+    again = sinks.RunningValues(out, ["k"], every=3)
+    for n in range(11, 16):
+        batch(again, n)
+        want |= {k: 10 * n + k for k in {n % 4, 9}}
+        assert current() == want
+
+
+def test_a_batch_reads_only_the_candidates_of_its_songs(spark):
+    songs = spark.range(2000).selectExpr("concat('s', id) song_id", "concat('t', id) title", "'a' artist_id", "2000 year", "double(id) duration")
+    artists = spark.createDataFrame([("a", "n")], "artist_id string, name string")
+    create_namespace(spark, "stored_candidates")
+    SL.store_candidates(songs, artists, "stored_candidates")
+    plays = spark.createDataFrame([("t7", "n", 7.0), ("t7", "n", 8.0), (None, None, None)], "song string, artist string, length double")
+    found = SL.candidates_for(plays, "stored_candidates")
+    assert found.where("_title = 't7'").count() == 1 and found.count() < 40
+    assert sorted(str(r.song_id) for r in L.join_candidates(plays, found).collect()) == ["None", "None", "s7"]
