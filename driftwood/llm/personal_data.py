@@ -12,9 +12,8 @@ of the entity's information, 1 when it never occurs elsewhere. Terms that disclo
 personal data wherever they stand, in documents without the entity too. All counts are taken
 over all documents.
 
-Documents are numbered and stored once with their identifiers. Terms are looked for only where an entity
-has the support, so that texts are searched for words in one pass, and not at all when no entity
-returns. Everything is built-in column expressions. Positions count characters (code points) from 0,
+Documents are numbered and stored once with their identifiers. Terms are looked for only beside entities that
+have the support; when there are none, no text is searched for words. Everything is built-in column expressions. Positions count characters (code points) from 0,
 ends exclusive.
 """
 
@@ -39,11 +38,11 @@ PATTERNS = {
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 _TERM = r"[\p{L}\p{M}]++"
 
-THRESHOLD = 0.8
+THRESHOLD = 0.95
 SUPPORT = 3
 
-#: Revealing-term candidates that are sent to every task at most; beyond that they are joined by shuffle.
-MAX_BROADCAST_TERMS = 500_000
+#: Terms, or texts with their revealing terms, that are sent to every task at most; more are joined by shuffle.
+MAX_BROADCAST = 500_000
 
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -145,11 +144,15 @@ def revealing_terms(found: DataFrame, threshold: float = THRESHOLD, support: int
     n_terms = terms.count()
     if not n_terms:
         return None
-    terms = F.broadcast(terms) if n_terms <= MAX_BROADCAST_TERMS else terms
-    said = cut_lineage(found.select("row", F.explode(_words(F.col("text"))).alias("term")).join(terms, "term"))
-    frequency = said.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    revealing = telling(possible.join(frequency, "term")).select("term").distinct()
-    return cut_lineage(said.join(revealing, "term").groupBy("row").agg(F.collect_set("term").alias("revealing")))
+
+    def said(wanted: DataFrame) -> DataFrame:
+        """Each of the wanted terms in each text."""
+        wanted = F.broadcast(wanted) if n_terms <= MAX_BROADCAST else wanted
+        return found.select("row", F.explode(_words(F.col("text"))).alias("term")).join(wanted, "term")
+
+    frequency = said(terms).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    revealing = cut_lineage(telling(possible.join(frequency, "term")).select("term").distinct())
+    return cut_lineage(said(revealing).groupBy("row").agg(F.collect_set("term").alias("revealing")))
 
 
 def _places(text: Column, terms: Column, entities: Column) -> Column:
@@ -170,6 +173,7 @@ def mark_personal_data(docs: DataFrame, threshold: float = THRESHOLD, support: i
     if terms is None:
         return found.select(*as_given, "_entities", F.array().cast(_SPANS).alias("_terms"))
     places = F.when(F.col("revealing").isNotNull(), _places(text, F.col("revealing"), F.col("_entities")))
+    terms = F.broadcast(terms) if terms.count() <= MAX_BROADCAST // 10 else terms
     return found.join(terms, "row", "left").select(
         *as_given, "_entities", F.coalesce(places, F.array().cast(_SPANS)).alias("_terms"))
 
