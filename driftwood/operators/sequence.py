@@ -36,6 +36,26 @@ def assign_sequence(df: DataFrame, column: str, order_by: Sequence[str], start:
     return numbered.select(seq.alias(column), *df.columns)
 
 
+def running_sums(df: DataFrame, order_by: Sequence[Column], values: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add ``running_<value>``, the sum over this and all earlier rows, and ``total_<value>``, the sum over all rows.
+
+    ``order_by`` must tell any two rows apart; ranges of it then have similar sizes. Sums run inside
+    each range and start from the sum of all ranges before it.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = cut_lineage(df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()))
+    ranges = Window.orderBy("_part")
+    everything = Window.partitionBy(F.lit(0))  # one row per range
+    offsets = placed.groupBy("_part").agg(*[F.sum(v).alias(v) for v in values]).select(
+        "_part", *[(F.sum(v).over(ranges) - F.col(v)).alias(f"_before_{v}") for v in values],
+        *[F.sum(v).over(everything).alias(f"total_{v}") for v in values])
+    inside = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = placed.select("*", *[F.sum(v).over(inside).alias(f"_inside_{v}") for v in values])
+    return summed.join(F.broadcast(offsets), "_part").select(
+        *df.columns, *[(F.col(f"_before_{v}") + F.col(f"_inside_{v}")).alias(f"running_{v}") for v in values],
+        *[f"total_{v}" for v in values])
+
+
 def consecutive_pairs(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str,
                       chunk: Column) -> DataFrame:
     """``(key..., prev, value)`` for every pair of consecutive rows of a key in ``order``.

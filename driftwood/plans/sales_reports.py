@@ -1,4 +1,4 @@
-"""Reports over the sales star: profit at several levels, and order lines that star joins would lose."""
+"""Reports over the sales star: profit at several levels, parts by revenue, and order lines that star joins would lose."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.operators.sequence import running_sums
 from driftwood.plans.sales import Star, read_star
 from driftwood.session import use_utc
 
@@ -49,6 +50,20 @@ def orphan_report(star: Star) -> DataFrame:
     return reduce(DataFrame.unionAll, [report(column, *to) for column, to in REFERENCES.items()])
 
 
+def revenue_concentration(star: Star) -> DataFrame:
+    """Every sold part ranked by revenue, with the revenue of this and all higher ranks and its share of the total.
+
+    The fact is summed per part before the lookup. Ranks and running sums are computed in ranges of revenue,
+    so the number of parts is not limited by what one task can sort.
+    """
+    sums = star["lineorder"].groupBy("lo_partkey").agg(F.sum(F.col("lo_revenue").cast("bigint")).alias("revenue"))
+    parts = sums.join(star["part"].select("p_partkey", "p_name"), F.col("lo_partkey") == F.col("p_partkey")).select(
+        F.col("p_partkey").cast("bigint").alias("p_partkey"), "p_name", "revenue", F.lit(1).alias("rank"))
+    ranked = running_sums(parts, [F.desc("revenue"), F.asc("p_partkey")], ["rank", "revenue"])
+    return ranked.select("p_partkey", "p_name", "revenue", F.col("running_rank").alias("revenue_rank"), "running_revenue",
+                         F.try_divide("running_revenue", "total_revenue").alias("running_share"))
+
+
 def sales_profit_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Profit by year, customer region and nation, with subtotals."""
     return profit_rollup(read_star(use_utc(spark), root))
@@ -59,6 +74,11 @@ def sales_star_orphan_report(spark: SparkSession, root: str) -> DataFrame:
     return orphan_report(read_star(use_utc(spark), root))
 
 
+def part_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Which few parts carry the business: all parts by revenue, with their running share."""
+    return revenue_concentration(read_star(use_utc(spark), root))
+
+
 SALES_PROFIT_ROLLUP_SQL = """
 SELECT d_year, c_region, c_nation, COUNT(*) AS lines, CAST(SUM(lo_revenue) AS BIGINT) AS revenue,
        CAST(SUM(lo_revenue - lo_supplycost) AS BIGINT) AS profit
@@ -74,3 +94,11 @@ FROM ssb_lineorder LEFT JOIN (SELECT {key} AS k FROM {table}) d ON {column} = d.
 """ for column, table, key in [
     ("lo_custkey", "ssb_customer", "c_custkey"), ("lo_suppkey", "ssb_supplier", "s_suppkey"),
     ("lo_partkey", "ssb_part", "p_partkey"), ("lo_orderdate", "ssb_date", "d_datekey")])
+
+PART_REVENUE_CONCENTRATION_SQL = """
+WITH p AS (SELECT p_partkey, p_name, CAST(SUM(lo_revenue) AS BIGINT) AS revenue
+           FROM ssb_lineorder JOIN ssb_part ON lo_partkey = p_partkey GROUP BY 1, 2)
+SELECT p_partkey, p_name, revenue, row_number() OVER w AS revenue_rank, CAST(SUM(revenue) OVER w AS BIGINT) AS running_revenue,
+       SUM(revenue) OVER w / NULLIF(SUM(revenue) OVER (), 0) AS running_share
+FROM p WINDOW w AS (ORDER BY revenue DESC, p_partkey ROWS UNBOUNDED PRECEDING)
+"""
