@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +57,15 @@ def score_returns(events: DataFrame, cutoff: dt.datetime = CUTOFF, horizon: int
     lessons = [horizon + 7 * k for k in range(LESSONS)]
     habits = listening_habits(events, cutoff, horizon, [0, *lessons])
     names = [c for c in habits.columns if c not in ("user_id", "shift", "returned")]
-    rows = cut_lineage(VectorAssembler(inputCols=names, outputCol="habits").transform(habits).select("user_id", "shift", "habits", "returned"))
+    rows = cut_lineage(habits)
     known, asked = rows.where(F.col("shift") > 0), rows.where(F.col("shift") == 0)
     if known.isEmpty():
         return asked.select("user_id", F.lit(0.5).alias("return_probability"))
-    model = LogisticRegression(featuresCol="habits", labelCol="returned", regParam=0.001).fit(known)
-    return model.transform(asked).select("user_id", vector_to_array("probability")[1].alias("return_probability"))
+    vectors = VectorAssembler(inputCols=names, outputCol="habits").transform(known)
+    model = LogisticRegression(featuresCol="habits", labelCol="returned", regParam=0.001).fit(vectors)
+    # Scored by its numbers: a fitted model holds its session, which can't go to tasks once jobs are tagged or observed.
+    margin = sum((F.col(c) * float(w) for c, w in zip(names, model.coefficients)), F.lit(model.intercept))
+    return asked.select("user_id", (1 / (1 + F.exp(-margin))).alias("return_probability"))
 
 
 def listener_return_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from driftwood.plans import return_scores
@@ -33,3 +34,17 @@ def test_short_logs_copies_and_later_plays(spark, days, want):
     events = spark.createDataFrame(rows, "log_file string, line_no long, ts long, userId string, page string")
     got = dict(return_scores.score_returns(events.union(events), cutoff).collect())
     assert got == pytest.approx(want, abs=1e-6)
+
+
+def test_scores_in_a_session_with_tagged_and_observed_jobs(spark):
+    session = spark.newSession()
+    session.addTag("reports")
+    seen = Observation("seen")
+    session.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    cutoff = dt.datetime(2024, 1, 31, tzinfo=dt.timezone.utc)
+    days = [(1, -40), (1, -20), (1, -3), (2, -40), (2, -39), (3, -21), (3, -10)]
+    rows = [("f", k, int(cutoff.timestamp() * 1000) + d * 86_400_000, str(u), "NextSong") for k, (u, d) in enumerate(days)]
+    events = session.createDataFrame(rows, "log_file string, line_no long, ts long, userId string, page string")
+    scores = dict(return_scores.score_returns(events, cutoff).collect())
+    assert scores.keys() == {1, 2, 3} and all(0 < p < 1 for p in scores.values()) and scores[2] < scores[1]
