@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.functions.numeric import computed_once
 from driftwood.operators.relational import latest_by_key
 from driftwood.operators.tables import create_namespace, replace_table, snapshot
 from driftwood.plans.layouts import bucket_count
@@ -30,12 +31,25 @@ def current_texts(posts: DataFrame) -> DataFrame:
     return latest_by_key(flat.where(F.col("post_id").isNotNull()), ["post_id"], ["score", "listing_file", "num_comments"], ["title", "selftext"])
 
 
+def _with_counts(texts: DataFrame, column: str) -> DataFrame:
+    """Replace a text by a map from its terms to their numbers: the lengths of the runs in its sorted terms."""
+    terms = texts.withColumn(column, computed_once(F.sort_array(_terms(column))))
+    first = F.transform(column, lambda t, i: F.when((i == 0) | (F.get(column, i - 1) != t), i))
+    runs = terms.withColumn("_first", computed_once(F.array_compact(first)))
+    counts = F.transform("_first", lambda at, k: F.struct(
+        F.get(column, at), F.coalesce(F.get("_first", k + 1), F.size(column)) - at))
+    return runs.withColumn(column, F.map_from_entries(counts)).drop("_first")
+
+
 def index_terms(texts: DataFrame) -> DataFrame:
-    """One row per term and post, with how often the term occurs in the title and in the text."""
-    words = texts.select("post_id", F.explode(F.concat(
-        F.transform(_terms("title"), lambda t: F.struct(t.alias("term"), F.lit(1).alias("title"), F.lit(0).alias("text"))),
-        F.transform(_terms("selftext"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("title"), F.lit(1).alias("text"))))).alias("w"))
-    return words.groupBy("w.term", "post_id").agg(F.sum("w.title").alias("title_count"), F.sum("w.text").alias("text_count"))
+    """One row per term and post, with how often the term occurs in the title and in the text.
+
+    ``texts`` has one row per post. Terms are counted inside it, so a task holds those of one post at a time.
+    """
+    counted = _with_counts(_with_counts(texts, "title"), "selftext")
+    both = F.map_zip_with("title", "selftext", lambda _, a, b: F.struct(
+        F.coalesce(a, F.lit(0)).cast("bigint").alias("title_count"), F.coalesce(b, F.lit(0)).cast("bigint").alias("text_count")))
+    return counted.select("post_id", F.explode(both).alias("term", "n")).select("term", "post_id", "n.title_count", "n.text_count")
 
 
 def write_index(index: DataFrame, database: str, table: str, buckets: int) -> str:

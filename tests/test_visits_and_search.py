@@ -63,3 +63,10 @@ def test_each_level_of_the_rollup_adds_up_to_the_total(spark, sf001):
     assert len(level[3]) == 1 and len(level[0]) > len(level[1]) > len(level[2]) > 1
     for some in level.values():
         assert [sum(r[c] for r in some) for c in (3, 4, 5)] == list(level[3][0][3:])
+
+
+def test_terms_are_counted_inside_each_post(spark):
+    rows = [("p", "B a b", "b A é b"), ("q", None, "b"), ("r", "", None), ("s", "x", "")]
+    index = post_search.index_terms(spark.createDataFrame(rows, "post_id string, title string, selftext string"))
+    assert {tuple(r) for r in index.collect()} == {("b", "p", 2, 2), ("a", "p", 1, 1), ("é", "p", 0, 1), ("b", "q", 0, 1), ("x", "s", 1, 0)}
+    assert "Aggregate" not in plan_text(index)
