@@ -5,7 +5,9 @@ import tempfile
 
 from pyspark.sql import types as T
 
+from driftwood.operators.validate import ColumnSpec, TableSpec
 from driftwood.plans import listening as L
+from driftwood.sources.bulk import stage_validated
 from driftwood.sources.files import list_files, list_prefix, number_lines, read_json_tree, read_text
 
 
@@ -79,3 +81,11 @@ def test_gzip_text_keeps_empty_lines_and_odd_characters(spark):
 
 def test_catalog_schema_types(spark):
     assert isinstance(L.CATALOG_SCHEMA["year"].dataType, T.IntegerType)
+
+
+def test_validated_rows_are_staged_without_sorting_them(spark, tmp_path):
+    spec = TableSpec("pairs", (ColumnSpec("k", "int"), ColumnSpec("v", "string")))
+    lines = spark.createDataFrame([("f", "1|a"), ("f", "x|b"), ("f", "2|c")], "source_file string, line string")
+    staged = stage_validated(lines, spec, "|", str(tmp_path / "stage"))
+    assert sorted((r.line, r._ok) for r in staged.collect()) == [("1|a", 1), ("2|c", 1), ("x|b", 0)]
+    assert not [name for name in os.listdir(tmp_path / "stage") if "=" in name]
