@@ -7,6 +7,7 @@ solution of ``x = (1 - d) / N + d * P'x``, which has no dangling term: the itera
 no per-step total, runs several steps per Spark job, and is normalised to sum 1 once at
 the end. Each step contracts the error by ``d``.
 
+Nodes are numbered, so that a step moves numbers instead of names.
 Nodes and links are hash-partitioned once, by node and by source, into a number of
 partitions sized by the node and edge counts. Each step joins links to ranks without an exchange,
 shuffles only the per-target contributions (partitioned the same way) and joins them back
@@ -42,31 +43,33 @@ def stationary_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, r
     ``max_steps`` raise an error.
     """
     spark = nodes.sparkSession
-    distinct_nodes = cut_lineage(nodes.select("node").distinct())
+    distinct_nodes = cut_lineage(nodes.select("node").distinct().withColumn("id", F.monotonically_increasing_id()))
     n = distinct_nodes.count()
     if n == 0:
-        return distinct_nodes.withColumn("rank", F.lit(0.0))
+        return distinct_nodes.select("node", F.lit(0.0).alias("rank"))
     edges = cut_lineage(edges)
     parts = partitions_for(n, edges.count())
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("W"))
-    links = cut_lineage(edges.join(out_weight, "src")
-                        .select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
-                        .repartition(parts, "src"))
-    graph_nodes = cut_lineage(distinct_nodes.repartition(parts, "node"))
+    shares = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
+    for end in ("src", "dst"):
+        numbers = distinct_nodes.select(F.col("node").alias(end), F.col("id").alias("_id"))
+        shares = shares.join(numbers, end).drop(end).withColumnRenamed("_id", end)
+    links = cut_lineage(shares.repartition(parts, "src"))
+    graph_nodes = cut_lineage(distinct_nodes.select("id").repartition(parts, "id"))
 
     shrink = damping ** steps_per_job
     tol = rel_error * (1 - shrink) / shrink
     start = cut_lineage(graph_nodes.withColumn("x", F.lit(1.0 / n)))
     x = start
     for step in range(1, max_steps + 1):
-        contrib = (links.join(x.select(F.col("node").alias("src"), "x"), "src")
+        contrib = (links.join(x.select(F.col("id").alias("src"), "x"), "src")
                    .select("dst", (F.col("p") * F.col("x")).alias("c"))
                    .repartition(parts, "dst").groupBy("dst").agg(F.sum("c").alias("c")))
-        x = (graph_nodes.join(contrib, F.col("node") == F.col("dst"), "left")
-             .select("node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")))
+        x = (graph_nodes.join(contrib, F.col("id") == F.col("dst"), "left")
+             .select("id", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")))
         if step % steps_per_job == 0 or step == max_steps:
             x = cut_lineage(x)
-            delta = (x.join(start.select("node", F.col("x").alias("x0")), "node")
+            delta = (x.join(start.select("id", F.col("x").alias("x0")), "id")
                      .agg(F.max(F.abs(F.col("x") - F.col("x0")) / F.col("x"))).first()[0])
             start = x
             if delta is not None and delta < tol:
@@ -74,4 +77,4 @@ def stationary_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, r
     else:
         raise RuntimeError(f"ranks still change by {delta:.1e} of their value after {max_steps} steps")
     total = x.agg(F.sum("x")).first()[0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    return x.join(distinct_nodes, "id").select("node", (F.col("x") / F.lit(total)).alias("rank"))

@@ -1,8 +1,12 @@
 import datetime as dt
+import glob
+import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftwood.plans import listening as L
+from driftwood.session import checkpoint_root
 from tests.oracle import assert_same_rows, duckdb_rows
 
 ORACLES = [
@@ -129,3 +133,17 @@ def test_level_history_runs_across_chunks(spark):
            L.user_level_history(_events(spark, rows)).orderBy("valid_from").collect()]
     t = [dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=m) for m in (0, hour - 1, 3 * hour)]
     assert got == [("free", t[0], t[1]), ("paid", t[1], t[2]), ("free", t[2], None)]
+
+
+def test_colisten_rank_reads_its_plays_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(artist):
+        seen.add(1)
+        return artist
+
+    rows = [(1, dt.datetime(2024, 1, 1, 0, k), "f", k, "ab"[k % 2]) for k in range(10)]
+    plays = spark.createDataFrame(rows, "session_id long, start_time timestamp, source_file string, songplay_id long, artist_id string")
+    ranks = dict(L.artist_colisten_rank(plays.withColumn("artist_id", noted.asNondeterministic()("artist_id"))).collect())
+    assert ranks == pytest.approx({"a": 0.5, "b": 0.5}) and seen.value == len(rows)
