@@ -147,3 +147,16 @@ def test_colisten_rank_reads_its_plays_once(spark):
     plays = spark.createDataFrame(rows, "session_id long, start_time timestamp, source_file string, songplay_id long, artist_id string")
     ranks = dict(L.artist_colisten_rank(plays.withColumn("artist_id", noted.asNondeterministic()("artist_id"))).collect())
     assert ranks == pytest.approx({"a": 0.5, "b": 0.5}) and seen.value == len(rows)
+
+
+def test_star_build_leaves_no_stored_events(spark, tmp_path):
+    (tmp_path / "songs").mkdir()
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "songs" / "a.json").write_text(json.dumps({"song_id": "s", "title": "t", "artist_id": "a", "artist_name": "n", "duration": 1.0}))
+    lines = [{"page": p, "song": "t", "artist": "n", "length": 1.0, "userId": "1", "ts": 1000} for p in ("NextSong", "Home")]
+    (tmp_path / "logs" / "l.json").write_text("\n".join(map(json.dumps, lines)))
+    kept = f"{checkpoint_root(spark).replace('file:', '')}/**/rdd-*"
+    before = set(glob.glob(kept, recursive=True))
+    counts = dict(L.build_listening_star(spark, str(tmp_path / "songs"), str(tmp_path / "logs"), "small_star").collect())
+    assert counts == dict.fromkeys(L.STAR_TABLES, 1)
+    assert set(glob.glob(kept, recursive=True)) <= before
