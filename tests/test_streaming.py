@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from driftwood.operators.tables import create_namespace
+from driftwood.operators.tables import create_namespace, qualified, write_plain
 from driftwood.plans import listening as L
 from driftwood.plans import tickets as K
 from driftwood.streaming import listening as SL
@@ -133,3 +133,18 @@ def test_a_batch_reads_only_the_candidates_of_its_songs(spark):
     found = SL.candidates_for(plays, "stored_candidates")
     assert found.where("_title = 't7'").count() == 1 and found.count() < 40
     assert sorted(str(r.song_id) for r in L.join_candidates(plays, found).collect()) == ["None", "None", "s7"]
+
+
+def test_ingest_takes_many_small_files_in_one_batch(spark, tmp_path):
+    database = create_namespace(spark, "ingest_small_files")
+    write_plain(spark.createDataFrame([], "song_id string, title string, artist_id string, year int, duration double"), database, "songs")
+    write_plain(spark.createDataFrame([], "artist_id string, name string"), database, "artists")
+    files = 2 * spark.sparkContext.defaultParallelism + 1
+    (tmp_path / "logs").mkdir()
+    for k in range(files):
+        (tmp_path / "logs" / f"2024-01-01-{k}.json").write_text(json.dumps({"page": "NextSong", "userId": str(k), "ts": 1704067200000 + k}))
+    ingest = SL.incremental_ingest(spark, str(tmp_path), "logs/*.json", database, qualified(database, "songs"),
+                                   qualified(database, "artists"), str(tmp_path / "ck"), batch_partitions=2)
+    ingest.awaitTermination()
+    assert SL.read_songplays(spark, database).count() == files
+    assert {name for name in os.listdir(tmp_path / "ck" / "commits") if name.isdigit()} == {"0"}
