@@ -34,6 +34,9 @@ SEED = 42
 #: Fingerprints with one segment value that a task compares at most on either side.
 BLOCK_ROWS = 8192
 
+#: Bytes of text whose shingles are hashed at once; their hashes take some fifty times as much memory.
+TEXT_BYTES = 1 << 20
+
 #: Fingerprints from which larger balls cost less than chance meetings.
 MANY = 100_000_000
 
@@ -69,7 +72,7 @@ def add_fingerprint(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFra
     """``(doc_id, fingerprint)`` of every document; the fingerprint is a signed 64-bit number."""
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=TEXT_BYTES):
             raw = block.data.tobytes()
             marks = fingerprint([raw[a:b] for a, b in zip(block.offsets[:-1], block.offsets[1:])], words_each)
             yield pa.record_batch([block.rows.column(0), pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"])

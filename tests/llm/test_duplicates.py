@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from driftwood.llm import decontamination, near_duplicates, repeated_passages
 from driftwood.llm.components import connected_components
@@ -97,3 +98,9 @@ def test_benchmark_words_are_marked_in_one_pass_or_several(spark):
     assert clean == {"a": "Before it. ! After it come several more words of the document itself, and then still more.", "c": None, "d": "",
                      "e": "beta gamma delta"}
     assert decontamination.mark_benchmark(docs, bench.limit(0)).where("size(_runs) > 0").count() == 0
+
+
+def test_fingerprints_are_made_a_megabyte_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "fingerprint", lambda texts, words: np.full(len(texts), sum(map(len, texts)), np.uint64))
+    docs = spark.range(300, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+    assert near_duplicates.add_fingerprint(docs).agg(F.max("fingerprint")).first()[0] <= 1 << 20
