vector_search: sort only the heaps of the queries at hand

Symptom: CPU time for neighbours grew much faster than the number of queries times vectors explains.
Evidence: For each tile of queries a cell sorted the kept neighbours of all its queries again, so this work grew with the square of their number.
Fix: The queries of a tile have heaps of their own, and a tile takes at most 8,192 vectors. Neighbours and scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 293 -> 271 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7942 -> 1496 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.02 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 252 -> 252 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -30,6 +30,9 @@ NEIGHBOURS = 20
 CELL_NUMBERS = 8 << 20
 TILE_NUMBERS = 1 << 20
 
+#: Vectors of a tile at most.
+TILE_VECTORS = 1 << 13
+
 #: Products of so many 8-bit codes add up exactly in single precision.
 _EXACT = (1 << 24) // 127**2
 
@@ -57,22 +60,25 @@ class Codes:
         return total, error * (1 + 1e-9) + 1e-12 * self.length[rows, None] * other.length
 
 
-def _search_cell(ids: np.ndarray, queries: np.ndarray, parts: Iterator[tuple[np.ndarray, np.ndarray]], size: int) -> Heaps:
-    """The ``size`` nearest to each query among the vectors that ``parts`` hand over with their ids."""
-    heaps, known = Heaps(len(ids), size, np.float64), Codes(queries)
+def _search_cell(ids: np.ndarray, queries: np.ndarray, parts: Iterator[tuple[np.ndarray, np.ndarray]],
+                 size: int) -> list[tuple[slice, Heaps]]:
+    """The ``size`` nearest to each query among the vectors that ``parts`` hand over with their ids.
+
+    The queries of a tile have heaps of their own, since adding to heaps sorts all of their entries.
+    """
+    step, known = max(1, TILE_NUMBERS // TILE_VECTORS), Codes(queries)
+    tiles = [(slice(low, low + step), Heaps(len(ids[low:low + step]), size, np.float64)) for low in range(0, len(ids), step)]
     for other_ids, others in parts:
         codes = Codes(others)
-        step = max(1, TILE_NUMBERS // max(1, len(others)))
-        for low in range(0, len(ids), step):
-            rows = slice(low, low + step)
+        for rows, heaps in tiles:
             product, error = known.products(codes, rows)
             product[ids[rows, None] == other_ids] = -np.inf
-            bar = np.maximum(heaps.root[rows], np.finfo(np.float64).min)
-            if len(others) > size and np.isneginf(heaps.root[rows]).any():
+            bar = np.maximum(heaps.root, np.finfo(np.float64).min)
+            if len(others) > size and np.isneginf(heaps.root).any():
                 bar = np.maximum(bar, np.partition(product - error, -size, axis=1)[:, -size])
             row, col = np.nonzero(product + error >= bar[:, None])
-            heaps.add(row + low, (queries[row + low] * others[col]).sum(axis=1), other_ids[col])
-    return heaps
+            heaps.add(row, (queries[rows][row] * others[col]).sum(axis=1), other_ids[col])
+    return tiles
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, size: int = NEIGHBOURS) -> DataFrame:
@@ -114,9 +120,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, size: int = NEIGHBOURS) -> D
         if not asked or not rest:
             return
         ids, known = (np.concatenate(x) for x in zip(*asked))
-        others = ((b.column(1).to_numpy(), matrix(b.column(2), np.float64)) for b in chain(rest, batches))
-        found = _search_cell(ids, known, others, size)
-        yield pa.record_batch([pa.array(ids[found.key]), pa.array(found.id), pa.array(found.score)], ["query_id", "vec_id", "score"])
+        parts = (b.slice(k, TILE_VECTORS) for b in chain(rest, batches) for k in range(0, len(b), TILE_VECTORS))
+        others = ((b.column(1).to_numpy(), matrix(b.column(2), np.float64)) for b in parts)
+        for rows, found in _search_cell(ids, known, others, size):
+            yield pa.record_batch([pa.array(ids[rows][found.key]), pa.array(found.id), pa.array(found.score)], ["query_id", "vec_id", "score"])
 
     found = dealt.sortWithinPartitions(F.desc("asked")).mapInArrow(searched, "query_id long, vec_id long, score double")
     return merge_heaps(found, "query_id", "vec_id", size).select("query_id", F.col("rank").cast("int"), "vec_id", "score")

@@ -46,6 +46,27 @@ def test_few_or_no_vectors(spark):
     assert vector_search.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_work_of_the_heaps_grows_with_the_queries(monkeypatch):
+    entries = []
+
+    class Counted(vector_search.Heaps):
+        def add(self, key, score, ids):
+            entries.append(len(self.key) + len(key))
+            super().add(key, score, ids)
+
+    monkeypatch.setattr(vector_search, "Heaps", Counted)
+    monkeypatch.setattr(vector_search, "TILE_NUMBERS", 500)
+    rng = np.random.default_rng(7)
+    queries, parts = rng.normal(size=(20, 8)), [(np.arange(k, k + 50), rng.normal(size=(50, 8))) for k in (1000, 2000, 3000)]
+
+    def work(copies):
+        entries.clear()
+        vector_search._search_cell(np.arange(20 * copies), np.tile(queries, (copies, 1)), iter(parts), 5)
+        return sum(entries)
+
+    assert work(8) == 8 * work(1)
+
+
 def test_long_vectors_keep_their_error_bound():
     rng = np.random.default_rng(1)
     x, y = rng.normal(size=(6, 3000)), rng.normal(size=(9, 3000)) * 1e6
