vector_search: count queries in the pass that measures vectors

Symptom: A search read its table five times.
Evidence: One pass measured the lengths of the vectors, and another one read and checked them all again to count the queries.
Fix: The pass that measures lengths counts the queries as well.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 293 -> 271 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7942 -> 1496 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.02 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 252 -> 252 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -94,8 +94,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, size: int = NEIGHBOURS) -> D
         sound = F.col("vec_id").isNotNull() & is_finite("embedding") & F.exists("embedding", lambda c: c != 0)
         return df.where(sound).select(F.lit(asked).alias("asked"), F.col("vec_id").cast("long"), "embedding")
 
-    both, width, _ = even_lengths(usable(queries, True).unionByName(usable(vectors, False)), "embedding")
-    columns = max(1, -(-both.where("asked").count() * width // CELL_NUMBERS))
+    both, width, asked = even_lengths(usable(queries, True).unionByName(usable(vectors, False)), "embedding", "asked")
+    columns = max(1, -(-asked * width // CELL_NUMBERS))
     spark = vectors.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = -(-tasks // columns)

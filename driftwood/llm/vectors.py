@@ -14,11 +14,11 @@ def is_finite(vector: str) -> Column:
     return F.coalesce(sound, F.lit(False))
 
 
-def even_lengths(df: DataFrame, vector: str) -> tuple[DataFrame, int, int]:
-    """``df`` with zeros after the end of shorter vectors, the length of the longest, and the number of rows."""
+def even_lengths(df: DataFrame, vector: str, counted: str = "true") -> tuple[DataFrame, int, int]:
+    """``df`` with zeros after the end of shorter vectors, the length of the longest, and the number of ``counted`` rows."""
     size = F.size(vector)
-    shortest, longest, rows = df.agg(F.min(size), F.max(size), F.count(F.lit(1))).first()
-    if rows and shortest < longest:
+    shortest, longest, rows = df.agg(F.min(size), F.max(size), F.count_if(F.expr(counted))).first()
+    if shortest != longest:
         zero = F.lit(0).cast(df.schema[vector].dataType.elementType)
         df = df.withColumn(vector, F.concat(vector, F.array_repeat(zero, F.lit(longest) - size)))
     return df, longest or 0, rows

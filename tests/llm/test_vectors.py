@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from driftwood.llm import vector_search, whitening
+from driftwood.llm.vectors import even_lengths
 
 
 def brute_force(rows, asked, size):
@@ -46,6 +47,21 @@ def test_few_or_no_vectors(spark):
     assert vector_search.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_one_pass_measures_lengths_and_counts_queries(spark):
+    df = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
+    even, longest, asked = even_lengths(df, "embedding", "vec_id = 1")
+    assert (longest, asked) == (2, 1) and {len(r.embedding) for r in even.collect()} == {2}
+    assert even_lengths(df.limit(0), "embedding")[1:] == (0, 0)
+
+    def jobs(name, run):
+        spark.sparkContext.setJobGroup(name, name)
+        run()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs("search", lambda: vector_search.nearest(df, df)) == jobs("lengths", lambda: even_lengths(df, "embedding"))
+
+
 def test_work_of_the_heaps_grows_with_the_queries(monkeypatch):
     entries = []
 
