vector_search: take fewer passes over each tile of products

Symptom: Comparing two vectors took about ten times as long as the matrix product itself.
Evidence: Of some 20 ns a pair, the bound of the rounding error took 8 in about seven passes over the tile, and finding the pairs to compute in full took 4; the matrix product takes 2.
Fix: The bound is one product of two narrow matrices, it is added in place, and the pairs are looked up in the flat tile. Neighbours and scores stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 293 -> 271 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7942 -> 1496 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.02 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 252 -> 252 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -56,8 +56,9 @@ class Codes:
         total *= self.scale[rows, None]
         total *= other.scale
         # |xy - x'y'| <= |x - x'||y| + |x'||y - y'|, and |x'| <= |x| + |x - x'|; a little more for rounding.
-        error = self.rest[rows, None] * other.length + (self.length + self.rest)[rows, None] * other.rest
-        return total, error * (1 + 1e-9) + 1e-12 * self.length[rows, None] * other.length
+        length, rest = self.length[rows], self.rest[rows]
+        factors = np.stack([rest * (1 + 1e-9) + 1e-12 * length, (length + rest) * (1 + 1e-9)], axis=1)
+        return total, factors @ np.stack([other.length, other.rest])
 
 
 def _search_cell(ids: np.ndarray, queries: np.ndarray, parts: Iterator[tuple[np.ndarray, np.ndarray]],
@@ -76,7 +77,8 @@ def _search_cell(ids: np.ndarray, queries: np.ndarray, parts: Iterator[tuple[np.
             bar = np.maximum(heaps.root, np.finfo(np.float64).min)
             if len(others) > size and np.isneginf(heaps.root).any():
                 bar = np.maximum(bar, np.partition(product - error, -size, axis=1)[:, -size])
-            row, col = np.nonzero(product + error >= bar[:, None])
+            product += error
+            row, col = np.divmod(np.flatnonzero(product >= bar[:, None]), len(others))
             heaps.add(row, (queries[rows][row] * others[col]).sum(axis=1), other_ids[col])
     return tiles
 
